@@ -1,0 +1,19 @@
+"""Broadcasts behind a size check.
+
+A lookup side is broadcast only when its row count, read from the table,
+is below a limit. Beyond the limit the join is left to Spark's planner
+(sort-merge join, with adaptive execution splitting skewed keys).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``rows`` (an upper bound on its size) is within ``limit``."""
+    return F.broadcast(df) if rows <= limit else df
