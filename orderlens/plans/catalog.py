@@ -32,4 +32,26 @@ REPORTS = {
     "loss_making_products": r.loss_making_products,
     "loss_line_counts": r.loss_line_counts,
     "worst_loss_lines": r.worst_loss_lines,
+    "shipper_late_rate": r.shipper_late_rate,
+    "shipper_late_rate_all": r.shipper_late_rate_all,
+    "order_shipments": r.order_shipments,
+    "late_order_shipments": r.late_order_shipments,
+    "shipper_scorecard": r.shipper_scorecard,
+    "shipper_scorecard_approx": r.shipper_scorecard_approx,
+    "late_shipments_by_country": r.late_shipments_by_country,
+    "inventory_status": r.inventory_status,
+    "inventory_kpis": r.inventory_kpis,
+    "category_stock_value": r.category_stock_value,
+    "category_stock_share": r.category_stock_share,
+    "critical_stock": r.critical_stock,
+    "critical_stock_all": r.critical_stock_all,
+    "null_counts": r.null_counts,
+    "describe_columns": r.describe_columns,
+    "describe_columns_approx": r.describe_columns_approx,
+    "histograms": r.histograms,
+    "boxplot_stats": r.boxplot_stats,
+    "boxplot_outliers": r.boxplot_outliers,
+    "correlation_matrix": r.correlation_matrix,
+    "correlation_matrix_all": r.correlation_matrix_all,
+    "correlation_long": r.correlation_long,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import filters, model, sales
+from ..operators import filters, inventory, logistics, model, profiling, sales
 from ..sources.tables import Tables, read_tables
 
 # Half year, category list and carriers of the dashboard's example filter.
@@ -152,3 +152,100 @@ def loss_line_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def worst_loss_lines(spark: SparkSession, path: str) -> DataFrame:
     return sales.worst_loss_lines(wide_lines(read_tables(spark, path)), 10)
+
+
+# Logistics -----------------------------------------------------------------
+
+
+def shipper_late_rate(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.shipper_late_rate(filtered_lines(read_tables(spark, path)))
+
+
+def shipper_late_rate_all(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.shipper_late_rate(wide_lines(read_tables(spark, path)))
+
+
+def order_shipments(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.order_shipments(wide_lines(read_tables(spark, path)))
+
+
+def late_order_shipments(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.order_shipments(wide_lines(read_tables(spark, path)), late_only=True)
+
+
+def shipper_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.shipper_scorecard(order_shipments(spark, path))
+
+
+def shipper_scorecard_approx(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.shipper_scorecard(order_shipments(spark, path), exact=False)
+
+
+def late_shipments_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.late_shipments_by_country(late_order_shipments(spark, path))
+
+
+# Inventory -----------------------------------------------------------------
+
+
+def inventory_status(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.inventory_status(clean_lines(read_tables(spark, path)))
+
+
+def inventory_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.inventory_kpis(inventory_status(spark, path))
+
+
+def category_stock_value(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.category_stock_value(inventory_status(spark, path), 10)
+
+
+def category_stock_share(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.category_stock_share(inventory_status(spark, path))
+
+
+def critical_stock(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.critical_stock(inventory_status(spark, path), 20)
+
+
+def critical_stock_all(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.critical_stock(inventory_status(spark, path), None)
+
+
+# Profiling -----------------------------------------------------------------
+
+
+def null_counts(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.null_counts(model.order_lines(read_tables(spark, path)))
+
+
+def describe_columns(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.describe_columns(wide_lines(read_tables(spark, path)))
+
+
+def describe_columns_approx(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.describe_columns(wide_lines(read_tables(spark, path)), exact=False)
+
+
+def histograms(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.histograms(wide_lines(read_tables(spark, path)))
+
+
+def boxplot_stats(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.boxplot_stats(wide_lines(read_tables(spark, path)))
+
+
+def boxplot_outliers(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.boxplot_outliers(wide_lines(read_tables(spark, path)))
+
+
+def correlation_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.correlation_matrix(filtered_lines(read_tables(spark, path)))
+
+
+def correlation_matrix_all(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.correlation_matrix(wide_lines(read_tables(spark, path)))
+
+
+def correlation_long(spark: SparkSession, path: str) -> DataFrame:
+    return profiling.correlation_long(correlation_matrix(spark, path))
