@@ -54,4 +54,26 @@ REPORTS = {
     "correlation_matrix": r.correlation_matrix,
     "correlation_matrix_all": r.correlation_matrix_all,
     "correlation_long": r.correlation_long,
+    "rfm_table": r.rfm_table,
+    "rfm_features": r.rfm_features,
+    "kmeans_clusters": r.kmeans_clusters,
+    "kmeans_assign_centers": r.kmeans_assign_centers,
+    "kmeans_fixed_start": r.kmeans_fixed_start,
+    "elbow_curve": r.elbow_curve,
+    "cluster_profile": r.cluster_profile,
+    "label_segments": r.label_segments,
+    "labelled_cluster_profile": r.labelled_cluster_profile,
+    "segment_counts": r.segment_counts,
+    "customer_segmentation": r.customer_segmentation,
+    "basket_items": r.basket_items,
+    "product_frequency": r.product_frequency,
+    "product_frequency_approx": r.product_frequency_approx,
+    "basket_matrix": r.basket_matrix,
+    "baskets": r.baskets,
+    "frequent_itemsets": r.frequent_itemsets,
+    "frequent_itemsets_uncapped": r.frequent_itemsets_uncapped,
+    "association_rules": r.association_rules,
+    "top_rules": r.top_rules,
+    "top_rules_text": r.top_rules_text,
+    "market_basket_rules": r.market_basket_rules,
 }

@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import filters, inventory, logistics, model, profiling, sales
+from ..operators import (
+    basket,
+    filters,
+    inventory,
+    logistics,
+    model,
+    profiling,
+    sales,
+    segmentation,
+)
 from ..sources.tables import Tables, read_tables
 
 # Half year, category list and carriers of the dashboard's example filter.
@@ -249,3 +258,123 @@ def correlation_matrix_all(spark: SparkSession, path: str) -> DataFrame:
 
 def correlation_long(spark: SparkSession, path: str) -> DataFrame:
     return profiling.correlation_long(correlation_matrix(spark, path))
+
+
+# Segmentation --------------------------------------------------------------
+
+
+def _rfm(t: Tables) -> DataFrame:
+    return segmentation.rfm_table(clean_lines(t))
+
+
+def rfm_table(spark: SparkSession, path: str) -> DataFrame:
+    return _rfm(read_tables(spark, path))
+
+
+def rfm_features(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.rfm_features(rfm_table(spark, path))
+
+
+def kmeans_clusters(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.kmeans_clusters(rfm_features(spark, path), k=4, n_init=10, seed=42)
+
+
+def kmeans_assign_centers(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.assign_clusters(rfm_features(spark, path), segmentation.FIXED_CENTERS)
+
+
+def kmeans_fixed_start(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.kmeans_fixed_start(rfm_features(spark, path).cache())
+
+
+def elbow_curve(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.elbow_curve(rfm_features(spark, path))
+
+
+def _assigned_profile(spark: SparkSession, path: str):
+    rfm = rfm_table(spark, path).cache()
+    features = segmentation.rfm_features(rfm)
+    clusters = segmentation.assign_clusters(features, segmentation.FIXED_CENTERS)
+    profile = segmentation.cluster_profile(clusters, rfm)
+    return clusters, profile
+
+
+def cluster_profile(spark: SparkSession, path: str) -> DataFrame:
+    return _assigned_profile(spark, path)[1]
+
+
+def label_segments(spark: SparkSession, path: str) -> DataFrame:
+    clusters, profile = _assigned_profile(spark, path)
+    return segmentation.label_segments(clusters, segmentation.segment_labels(profile))
+
+
+def labelled_cluster_profile(spark: SparkSession, path: str) -> DataFrame:
+    _, profile = _assigned_profile(spark, path)
+    return segmentation.labelled_profile(profile, segmentation.segment_labels(profile))
+
+
+def segment_counts(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.segment_counts(label_segments(spark, path))
+
+
+def customer_segmentation(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.customer_segmentation(clean_lines(read_tables(spark, path)))
+
+
+# Market basket -------------------------------------------------------------
+
+TOP_PRODUCTS = 120
+DASHBOARD_SUPPORT = 0.01
+DASHBOARD_MAX_LEN = 2
+NOTEBOOK_SUPPORT = 0.002
+
+
+def basket_items(spark: SparkSession, path: str) -> DataFrame:
+    return basket.basket_items(clean_lines(read_tables(spark, path)))
+
+
+def product_frequency(spark: SparkSession, path: str) -> DataFrame:
+    return basket.product_frequency(basket_items(spark, path), TOP_PRODUCTS)
+
+
+def product_frequency_approx(spark: SparkSession, path: str) -> DataFrame:
+    return basket.product_frequency_estimate(basket_items(spark, path), TOP_PRODUCTS)
+
+
+def _top_names(items: DataFrame) -> list[str]:
+    return basket.selected_names(basket.product_frequency(items, TOP_PRODUCTS))
+
+
+def basket_matrix(spark: SparkSession, path: str) -> DataFrame:
+    items = basket_items(spark, path)
+    return basket.basket_matrix(items, _top_names(items))
+
+
+def baskets(spark: SparkSession, path: str) -> DataFrame:
+    items = basket_items(spark, path)
+    return basket.baskets(items, _top_names(items))
+
+
+def frequent_itemsets(spark: SparkSession, path: str) -> DataFrame:
+    return basket.frequent_itemsets(baskets(spark, path), DASHBOARD_SUPPORT, DASHBOARD_MAX_LEN)
+
+
+def frequent_itemsets_uncapped(spark: SparkSession, path: str) -> DataFrame:
+    items = basket.basket_items(wide_lines(read_tables(spark, path)))
+    return basket.frequent_itemsets(basket.baskets(items), NOTEBOOK_SUPPORT, None)
+
+
+def association_rules(spark: SparkSession, path: str) -> DataFrame:
+    return basket.association_rules(frequent_itemsets(spark, path), 1.0)
+
+
+def top_rules(spark: SparkSession, path: str) -> DataFrame:
+    return basket.top_rules(association_rules(spark, path), 10)
+
+
+def top_rules_text(spark: SparkSession, path: str) -> DataFrame:
+    return basket.top_rules(association_rules(spark, path), 15, as_text=True)
+
+
+def market_basket_rules(spark: SparkSession, path: str) -> DataFrame:
+    return basket.association_rules(frequent_itemsets_uncapped(spark, path), 1.0)
