@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice,
 # partition coalescing, skewed-partition splitting), UTC session time and
@@ -55,3 +55,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder ``<shared root>/<name>-<random id>``."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder, cutting its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
