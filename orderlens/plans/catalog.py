@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from . import jobs as j
 from . import reports as r
 
 REPORTS = {
@@ -9,7 +10,7 @@ REPORTS = {
     "order_logistics": r.order_logistics,
     "product_inventory": r.product_inventory,
     "customer_dim": r.customer_dim,
-    "build_wide_table": r.wide_table,
+    "build_wide_table": j.build_wide_table_run,
     "clean_order_dates": r.clean_order_dates,
     "date_bounds": r.date_bounds,
     "distinct_categories": r.distinct_categories,
@@ -76,4 +77,11 @@ REPORTS = {
     "top_rules": r.top_rules,
     "top_rules_text": r.top_rules_text,
     "market_basket_rules": r.market_basket_rules,
+    "shipment_feed_latest": j.shipment_feed_latest,
+    "apply_shipment_updates": j.apply_shipment_updates_run,
+    "export_wide_csv": j.export_wide_csv_run,
+    "streaming_monthly_net_sales": j.streaming_monthly_net_sales,
+    "streaming_shipper_late_rate": j.streaming_shipper_late_rate,
+    "streaming_dashboard_kpis": j.streaming_dashboard_kpis,
+    "streaming_shipment_upsert": j.streaming_shipment_upsert,
 }
