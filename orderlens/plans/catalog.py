@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from . import jobs as j
+from . import runs
 from . import reports as r
 
 REPORTS = {
@@ -84,4 +85,6 @@ REPORTS = {
     "streaming_shipper_late_rate": j.streaming_shipper_late_rate,
     "streaming_dashboard_kpis": j.streaming_dashboard_kpis,
     "streaming_shipment_upsert": j.streaming_shipment_upsert,
+    "dashboard_refresh": runs.run_dashboard,
+    "notebook_report_run": runs.run_notebook,
 }

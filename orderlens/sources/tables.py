@@ -163,15 +163,17 @@ class Tables:
 
     @cached_property
     def row_counts(self) -> dict[str, int]:
-        """Row counts of the small lookup tables, used to size broadcasts.
+        """Row counts of the lookup tables, used to size broadcasts.
 
-        Parquet answers a plain count from file footers, so this reads no
-        data pages.
+        One small job counts all of them; no column data is read.
         """
-        return {
-            name: getattr(self, name).count()
-            for name in ("categories", "shippers", "employees", "suppliers", "products", "customers")
-        }
+        names = ("categories", "shippers", "employees", "suppliers", "products", "customers")
+        parts = [getattr(self, n).select(F.lit(n).alias("table")) for n in names]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionAll(part)
+        counts = {r["table"]: r["rows"] for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).collect()}
+        return {n: int(counts.get(n, 0)) for n in names}
 
 
 def read_tables(spark: SparkSession, path: str) -> Tables:
