@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice,
@@ -58,6 +59,14 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """``df.checkpoint()`` into the shared checkpoint folder, cutting its lineage."""
+    """``df.checkpoint()`` into the shared checkpoint folder, cutting its lineage.
+
+    The frame is persisted while the checkpoint is written, since writing
+    it would otherwise compute it a second time.
+    """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

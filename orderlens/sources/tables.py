@@ -176,6 +176,26 @@ class Tables:
         return {n: int(counts.get(n, 0)) for n in names}
 
 
+_OPEN: dict[tuple[int, str], Tables] = {}
+
+
 def read_tables(spark: SparkSession, path: str) -> Tables:
-    """All base tables under ``path`` as a :class:`Tables`."""
-    return Tables(spark, path)
+    """All base tables under ``path`` as a :class:`Tables`.
+
+    Within one session the same folder gives the same :class:`Tables`, so
+    reports run one after another share the checked schemas, file listings
+    and lookup-table counts. Call :func:`forget_tables` after the files
+    under a folder change.
+    """
+    key = (id(spark), path.rstrip("/"))
+    tables = _OPEN.get(key)
+    if tables is None or tables.spark is not spark:
+        tables = Tables(spark, path)
+        _OPEN[key] = tables
+    return tables
+
+
+def forget_tables(path: str | None = None) -> None:
+    """Drop remembered tables of ``path`` (all folders when ``None``)."""
+    for key in [k for k in _OPEN if path is None or k[1] == path.rstrip("/")]:
+        del _OPEN[key]
