@@ -195,6 +195,32 @@ def read_tables(spark: SparkSession, path: str) -> Tables:
     return tables
 
 
+def read_tables_jdbc(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str] | None = None,
+    partitioning: dict[str, tuple[str, int, int, int]] | None = None,
+) -> Tables:
+    """The base tables from a database over JDBC, conformed like Parquet ones.
+
+    ``partitioning`` maps a table to (column, lower bound, upper bound,
+    partitions) so that large tables such as ``order_details`` are read by
+    many tasks in parallel ranges of a numeric column.
+    """
+    frames = {}
+    for name in TABLE_SCHEMAS:
+        if partitioning and name in partitioning:
+            column, lower, upper, parts = partitioning[name]
+            df = spark.read.jdbc(
+                url, name, column=column, lowerBound=lower, upperBound=upper,
+                numPartitions=parts, properties=properties or {},
+            )
+        else:
+            df = spark.read.jdbc(url, name, properties=properties or {})
+        frames[name] = conform(df, name)
+    return Tables(spark, None, frames)
+
+
 def forget_tables(path: str | None = None) -> None:
     """Drop remembered tables of ``path`` (all folders when ``None``)."""
     for key in [k for k in _OPEN if path is None or k[1] == path.rstrip("/")]:
