@@ -25,8 +25,8 @@ def data_root() -> str:
 def spark():
     conf = {"spark.driver.memory": "8g"}
     session = build_session("local[8]", "orderlens-tests", 8, conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="orderlens-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
