@@ -82,3 +82,14 @@ def test_export_round_trip_and_replace(spark, sf0001):
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
     with pytest.raises(Exception):
         jobs.export_wide_csv(spark, sf0001, tempfile.mkdtemp(prefix="orderlens-existing-"))
+
+
+def test_wide_table_job_registers_views_and_writes(spark, sf0001):
+    from orderlens.plans import jobs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="orderlens-wide-"), "wide")
+    written = jobs.build_wide_table(spark, sf0001, out)
+    assert len(written.columns) == 29
+    for view in ("sales_lines", "order_logistics", "product_inventory", "customer_dim"):
+        assert spark.table(view).count() > 0
+    assert written.count() == spark.table("sales_lines").count()
