@@ -6,7 +6,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,8)"
@@ -41,14 +41,3 @@ def first_by_lowest(value, order) -> Column:
     """The value of ``value`` on the row with the lowest ``order`` among rows where it is set."""
     v = col_of(value)
     return F.min_by(v, F.when(v.isNotNull(), col_of(order)))
-
-
-def last_by_highest(value, order) -> Column:
-    """The value of ``value`` on the row with the highest ``order`` among rows where it is set."""
-    v = col_of(value)
-    return F.max_by(v, F.when(v.isNotNull(), col_of(order)))
-
-
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery column."""
-    return df.scalar()
