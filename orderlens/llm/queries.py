@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_folder
-from . import byte_bpe, decontamination, language_id, licenses, token_files
+from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, ngram_lm, pii, quality_rules, token_files
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -68,3 +68,44 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
     automata = language_id.learn(docs.where(~held_out))
     rows = docs.select("doc_id", "text", held_out.alias("held_out"))
     return language_id.identify(rows, automata).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The quality counts of every document and whether it is kept."""
+    docs = _table(spark, path, "documents").select("doc_id", "lang", "text")
+    return quality_rules.apply_rules(docs).drop("lang")
+
+
+def personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """The personal data in every document: counts per kind, and all places."""
+    found = pii.find_personal_data(_table(spark, path, "documents").select("doc_id", "text")).drop("text")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*pii.KINDS))
+    return found.select(
+        "doc_id",
+        *map(of, pii.KINDS),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The group of every document among those that share 90% of their three-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, path, "documents"), size=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The probability of every document under a model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = _table(spark, path, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    folder = new_job_folder(spark, "language_model")
+    model = ngram_lm.train(docs.where("NOT held_out"), folder)
+    return ngram_lm.score(docs, folder, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model[1]).cast("long").alias("train_tokens"), "base_score", "score"
+    )
