@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_folder
-from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, ngram_lm, pii, quality_rules, token_files
+from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, ngram_lm, pii, quality_rules, repeated_text, token_files
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -109,3 +109,11 @@ def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
     return ngram_lm.score(docs, folder, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model[1]).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(docs, length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
