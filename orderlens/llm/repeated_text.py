@@ -39,23 +39,36 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
+class Factors:
+    """Powers of the hash base and of its inverse, kept between the chunks of a task."""
+
+    def __init__(self):
+        self.powers = self.inverse = np.zeros(0, np.uint64)
+
+    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.powers) < n:
+            self.powers, self.inverse = powers(n), np.full(n, _INVERSE)
+            self.inverse[:1] = 1
+            np.multiply.accumulate(self.inverse, out=self.inverse)
+        return self.powers, self.inverse
+
+
 class Strings:
     """The strings of ``length`` bytes in a chunk of documents: their starts, anchors and hashes."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int, factors: Factors):
         self.length, n = length, len(data)
+        raised, self.scale = factors(n + 1)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_CODES[data] * powers(n), out=self.sums[1:])
-        self.scale = np.full(n + 1, _INVERSE)
-        self.scale[:1] = 1
-        np.multiply.accumulate(self.scale, out=self.scale)
+        np.cumsum(_CODES[data] * raised[:n], out=self.sums[1:])
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
         self.starts = np.flatnonzero(room >= length)
         self.anchors = np.zeros(0, np.int64)
         if len(self.starts):
             width = length - ANCHOR + 1
-            at = np.arange(n - ANCHOR + 1)
-            least = (self.hash(at, at + ANCHOR) & ~_POSITION) | at.astype(np.uint64)
+            least = (self.sums[ANCHOR:] - self.sums[:-ANCHOR]) * self.scale[: n - ANCHOR + 1]
+            least &= ~_POSITION
+            least |= np.arange(len(least), dtype=np.uint64)
             span = 1
             while span * 2 <= width:
                 least = np.minimum(least[:-span], least[span:])
@@ -73,8 +86,10 @@ class Strings:
 
     def anchor_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each distinct anchor, and the number of each string's anchor among them."""
-        distinct, number = np.unique(self.anchors, return_inverse=True)
-        return self.hash(distinct, distinct + ANCHOR), number
+        new = np.ones(len(self.anchors), bool)
+        new[1:] = self.anchors[1:] != self.anchors[:-1]
+        distinct = self.anchors[new]  # anchors never go back as strings go on
+        return self.hash(distinct, distinct + ANCHOR), np.cumsum(new) - 1
 
     def block_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per block, hashes of the bytes its strings cover and of those they share; each string's block."""
@@ -196,10 +211,10 @@ def remove_repeats(df: DataFrame, length: int = 400, text: str = "text") -> Data
 
     def narrowed():
         """The strings of a chunk that the passes so far leave open, and those found to repeat."""
-        passes = [RepeatedKeys(folder, n_shards) for folder in folders]
+        passes, factors = [RepeatedKeys(folder, n_shards) for folder in folders], Factors()
 
         def narrow(data: np.ndarray, offsets: np.ndarray) -> tuple[Strings, np.ndarray]:
-            strings, repeated = Strings(data, offsets, length), np.zeros(0, np.int64)
+            strings, repeated = Strings(data, offsets, length, factors), np.zeros(0, np.int64)
             if passes:
                 keys, number = strings.anchor_keys()
                 strings.keep(passes[0](keys)[number])
