@@ -10,8 +10,10 @@ small Arrow file per shard says where each document lies.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from .piece_table import PieceTable
-from .text import chunks, segments
+from .piece_table import MOST_PIECES, PieceTable
+from .text import LOWER, NON_SPACE, chunks, segments
 
 SEQUENCE_LENGTH = 1024
 ROWS_PER_BATCH = 512
@@ -35,26 +37,44 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+#: Bytes that the tokenizer takes alike: upper and lower case, and all white space.
+_ALIKE = np.where(NON_SPACE, LOWER, 32).astype(np.uint8)
+#: A plain word of letters that no normalization but lower case changes, and marks behind it.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: Byte-level tokenizers write bytes without a printable sign as characters from 256 on, in order.
+_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordEncoder:
-    """Encodes distinct words with a tokenizer that drops white space."""
+    """Encodes distinct words with a byte-level tokenizer that lower-cases and drops white space."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, tuple[int, ...]] = {"": ()}
+
+    def merge(self, word: str) -> tuple[int, ...]:
+        """The ids of a plain lower-case word or run of marks, by the tokenizer's merges alone."""
+        if word not in self.known:
+            signs = word.encode().decode("latin-1").translate(_SIGNS)
+            found = self.known[word] = tuple([t.id for t in self.tokenizer.model.tokenize(signs)])
+            return found
+        return self.known[word]
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = [w.strip() for w in words]
-        # The normalizer only lower-cases plain ASCII words, so these go straight to the merges.
-        merge = self.tokenizer.model.tokenize
-        ids = [[t.id for t in merge(w.decode().lower())] if w.isalpha() else None for w in words]
+        if len(self.known) > MOST_PIECES:
+            self.known = {"": ()}
+        texts = [w.strip().decode() for w in words]
+        plain = map(_PLAIN.fullmatch, texts)
+        ids = [self.merge(m[1].lower()) + self.merge(m[2]) if m else None for m in plain]
         rest = [i for i, own in enumerate(ids) if own is None]
-        texts = [words[i].decode() for i in rest]
-        for i, found in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids[i] = found.ids
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        for i, own in zip(rest, found):
+            ids[i] = own.ids
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((t for own in ids for t in own), np.int64, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum())), counts
 
 
 class ShardWriter:
@@ -138,6 +158,7 @@ def write_token_files(
             for batch in batches:
                 keys = batch.column(0)
                 for row, data, offsets in chunks(batch.column(1)):
+                    data = _ALIKE[data]
                     bounds, first = segments(data, offsets)
                     ids, counts = table.expand(data, bounds)
                     ends = np.concatenate([[0], np.cumsum(counts)])[first[1:]]
