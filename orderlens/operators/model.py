@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY
-from ..functions.sizing import broadcast_if_small
 from ..sources.tables import Tables
 
 SALES_COLUMNS = (
@@ -68,14 +67,14 @@ def late_flag(shipped_date: Column, required_date: Column) -> Column:
 
 def _categories(t: Tables) -> DataFrame:
     cats = t.categories.select("category_id", "category_name")
-    return broadcast_if_small(cats, t.row_counts["categories"])
+    return cats
 
 
 def _suppliers(t: Tables) -> DataFrame:
     sup = t.suppliers.select(
         F.col("supplier_id").alias("sup_id"), F.col("company_name").alias("supplier_name")
     )
-    return broadcast_if_small(sup, t.row_counts["suppliers"])
+    return sup
 
 
 def product_dim(t: Tables) -> DataFrame:
@@ -109,19 +108,13 @@ def product_dim(t: Tables) -> DataFrame:
 def order_dim(t: Tables, *, customer: bool = True) -> DataFrame:
     """One row per order with the logistics columns and, optionally, the customer's."""
     h = t.order_headers
-    shippers = broadcast_if_small(
-        t.shippers.select(
+    shippers = t.shippers.select(
             F.col("shipper_id"), F.col("company_name").alias("shipper_name")
-        ),
-        t.row_counts["shippers"],
-    )
-    employees = broadcast_if_small(
-        t.employees.select(
+        )
+    employees = t.employees.select(
             "employee_id",
             F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("employee_name"),
-        ),
-        t.row_counts["employees"],
-    )
+        )
     o = (
         h.join(shippers, h.ship_via == shippers.shipper_id, "left")
         .join(employees, "employee_id", "left")
@@ -133,9 +126,7 @@ def order_dim(t: Tables, *, customer: bool = True) -> DataFrame:
         )
     )
     if customer:
-        cust = broadcast_if_small(
-            t.customers.select("customer_id", *CUSTOMER_COLUMNS), t.row_counts["customers"]
-        )
+        cust = t.customers.select("customer_id", *CUSTOMER_COLUMNS)
         o = o.join(cust, "customer_id", "left")
     return o
 
@@ -146,7 +137,6 @@ def sales_lines(t: Tables) -> DataFrame:
     p = t.products.select("product_id", "product_name", "category_id", "unit_cost").join(
         _categories(t), "category_id", "inner"
     )
-    p = broadcast_if_small(p, t.row_counts["products"])
     h = t.order_headers.select("order_id", "customer_id", "order_date")
     lines = d.join(p, "product_id", "inner").join(h, "order_id", "inner")
     return _with_measures(lines).select(*SALES_COLUMNS)
@@ -197,7 +187,7 @@ def order_lines(t: Tables, *, customer: bool = True) -> DataFrame:
     With ``customer=False`` the three customer columns are left out, which
     saves the customer join for reports that do not read them.
     """
-    products = broadcast_if_small(product_dim(t), t.row_counts["products"])
+    products = product_dim(t)
     orders = order_dim(t, customer=customer)
     lines = t.order_details.join(products, "product_id", "inner").join(orders, "order_id", "inner")
     cols = WIDE_COLUMNS if customer else WIDE_COLUMNS[: -len(CUSTOMER_COLUMNS)]

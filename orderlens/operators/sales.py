@@ -28,25 +28,19 @@ def dashboard_kpis(filt: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis_approx(filt: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """As :func:`dashboard_kpis` with the order count estimated by HyperLogLog++.
+def dashboard_kpis_approx(filt: DataFrame) -> DataFrame:
+    """As :func:`dashboard_kpis` with the order count estimated by a theta sketch, in one pass.
 
-    The estimate has relative standard deviation ``rsd``. When it comes out
-    below twice ``exact_below`` the count is redone exactly, which is cheap
-    at that size and makes small counts exact.
+    The sketch keeps 2**14 hashes: counts up to that size are exact, larger
+    ones have a relative standard error of about 0.8%.
     """
     require_columns(filt, ["net_sales", "profit", "order_id", "is_late"], "dashboard_kpis input")
-    est = filt.agg(
+    return filt.agg(
         money_sum("net_sales").alias("net_sales"),
         money_sum("profit").alias("profit"),
-        F.approx_count_distinct("order_id", rsd).alias("orders_est"),
+        F.expr("theta_sketch_estimate(theta_sketch_agg(order_id, 14))").alias("orders_est"),
         (F.avg("is_late") * 100.0).alias("late_pct"),
     )
-    row = est.first()
-    if row["orders_est"] < 2 * exact_below:
-        exact = filt.agg(F.count_distinct("order_id").alias("n")).first()["n"]
-        return est.withColumn("orders_est", F.lit(exact).cast("bigint"))
-    return est
 
 
 def sales_totals(wide: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ row count, read back from what was written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,9 @@ from ..operators import (
     sales,
     segmentation,
 )
-from ..session import new_job_folder
+from ..session import checkpoint, new_job_folder
 from ..sources.tables import read_tables
-from ..sources.writer import export_csv, write_table
+from ..sources.writer import export_csv, read_csv_export, write_table
 
 Report = Callable[[], DataFrame]
 
@@ -39,6 +40,29 @@ def _write_all(spark: SparkSession, out: str, reports: dict[str, Report]) -> Dat
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
+def _segment_reports(clean: DataFrame, n_init: int = 10) -> dict[str, Report]:
+    """Customers with their segments, the size of each segment and its mean figures.
+
+    The customers are clustered once; the other two reports read the result.
+    """
+
+    @cache
+    def customers() -> DataFrame:
+        return checkpoint(segmentation.customer_segmentation(clean, n_init=n_init))
+
+    def profile() -> DataFrame:
+        named = customers().withColumnRenamed("segment", "cluster")
+        return segmentation.cluster_profile(
+            named.select("customer_id", "cluster"), named.drop("cluster")
+        ).withColumnRenamed("cluster", "segment")
+
+    return {
+        "customer_segments": customers,
+        "segment_counts": lambda: segmentation.segment_counts(customers()),
+        "segment_profile": profile,
+    }
+
+
 def dashboard_refresh(
     spark: SparkSession,
     path: str,
@@ -62,9 +86,6 @@ def dashboard_refresh(
     inv = inventory.inventory_status(clean)
     items = basket.basket_items(clean)
 
-    def segments() -> DataFrame:
-        return segmentation.customer_segmentation(clean)
-
     def rules() -> DataFrame:
         names = basket.selected_names(basket.product_frequency(items, basket_products))
         sets = basket.frequent_itemsets(basket.baskets(items, names), min_support, max_len)
@@ -82,7 +103,7 @@ def dashboard_refresh(
         "inventory_kpis": lambda: inventory.inventory_kpis(inv),
         "category_stock_value": lambda: inventory.category_stock_value(inv, 10),
         "critical_stock": lambda: inventory.critical_stock(inv, 20),
-        "customer_segments": segments,
+        **_segment_reports(clean),
         "preview": lambda: filters.preview_rows(filt, 200),
         "top_rules": rules,
     }
@@ -107,7 +128,7 @@ def notebook_report_run(
     ships = logistics.order_shipments(wide)
     late = logistics.order_shipments(wide, late_only=True)
 
-    def segments() -> DataFrame:
+    def elbow() -> DataFrame:
         rfm = segmentation.rfm_table(clean)
         return segmentation.elbow_curve(segmentation.rfm_features(rfm), n_init=n_init)
 
@@ -136,13 +157,14 @@ def notebook_report_run(
         "category_stock_share": lambda: inventory.category_stock_share(inv),
         "critical_stock": lambda: inventory.critical_stock(inv, None),
         "correlation": lambda: profiling.correlation_matrix(wide),
-        "elbow": segments,
+        "elbow": elbow,
+        **_segment_reports(clean, n_init),
         "rules": rules,
     }
     try:
         summary = _write_all(spark, out, reports)
         export_csv(wide, f"{out}/wide_csv")
-        exported = spark.read.option("header", "true").csv(f"{out}/wide_csv").count()
+        exported = read_csv_export(spark, f"{out}/wide_csv", wide.schema).count()
         return summary.unionByName(
             spark.createDataFrame([("wide_csv", exported)], "report string, rows bigint")
         ).orderBy(F.col("report"))

@@ -9,7 +9,6 @@ operator sees the same types whatever the source wrote.
 from __future__ import annotations
 
 import re
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,38 +160,13 @@ class Tables:
             merged[name] = conform(frame, name)
         return Tables(self.spark, self.path, merged)
 
-    @cached_property
-    def row_counts(self) -> dict[str, int]:
-        """Row counts of the lookup tables, used to size broadcasts.
-
-        One small job counts all of them; no column data is read.
-        """
-        names = ("categories", "shippers", "employees", "suppliers", "products", "customers")
-        parts = [getattr(self, n).select(F.lit(n).alias("table")) for n in names]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionAll(part)
-        counts = {r["table"]: r["rows"] for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).collect()}
-        return {n: int(counts.get(n, 0)) for n in names}
-
-
-_OPEN: dict[tuple[int, str], Tables] = {}
-
 
 def read_tables(spark: SparkSession, path: str) -> Tables:
     """All base tables under ``path`` as a :class:`Tables`.
 
-    Within one session the same folder gives the same :class:`Tables`, so
-    reports run one after another share the checked schemas, file listings
-    and lookup-table counts. Call :func:`forget_tables` after the files
-    under a folder change.
+    Every call lists the files afresh, so that reports see what was added.
     """
-    key = (id(spark), path.rstrip("/"))
-    tables = _OPEN.get(key)
-    if tables is None or tables.spark is not spark:
-        tables = Tables(spark, path)
-        _OPEN[key] = tables
-    return tables
+    return Tables(spark, path)
 
 
 def read_tables_jdbc(
@@ -219,9 +193,3 @@ def read_tables_jdbc(
             df = spark.read.jdbc(url, name, properties=properties or {})
         frames[name] = conform(df, name)
     return Tables(spark, None, frames)
-
-
-def forget_tables(path: str | None = None) -> None:
-    """Drop remembered tables of ``path`` (all folders when ``None``)."""
-    for key in [k for k in _OPEN if path is None or k[1] == path.rstrip("/")]:
-        del _OPEN[key]
