@@ -1,10 +1,11 @@
 """Groups of documents whose word shingles overlap, with an exact Jaccard limit.
 
 1. Each document's set of shingles is cut into buckets by hash. Two sets above
-   the limit differ in so few shingles that at least one well-filled bucket is
-   equal; its content is a signature that both share.
-2. Documents that share signatures, directly or through others, form a family.
-   Families are cut into tiles: pairs of blocks of similar set size.
+   the limit differ in so few shingles that a known number of filled buckets
+   is equal; the content of each is a signature that both share.
+2. Documents with fewer shared signatures than that number have no partner.
+   The others form families, directly or through others. Families are cut into
+   tiles: pairs of blocks of similar set size.
 3. In a tile, hashed bitmaps bound each pair's overlap from above; what
    remains is decided by intersecting the sorted sets. Pairs that are already
    connected are skipped, so a tile returns fewer links than documents.
@@ -23,6 +24,8 @@ from .text import LOWER, NON_SPACE, chunks, hash_runs, hash_words, mix, split_wo
 
 #: Documents in a block of a tile.
 BLOCK = 512
+#: Spare buckets, as a percentage of the shingles in which two sets can differ.
+SPARE = 30
 
 
 class Limit:
@@ -38,28 +41,36 @@ class Limit:
         """Sets above the limit lie in the same band or in neighbouring ones."""
         return int(np.searchsorted(self.bands, n, side="right")) - 1 if self.percent < 100 else n
 
-    def signatures(self, values: np.ndarray) -> np.ndarray:
-        """Hashes of a set's buckets, for its own band and the next.
+    def signatures(self, values: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """Hashes of a set's buckets, for its own band and the next, and how many a partner shares.
 
         With D the most shingles in which two sets of a band can differ, D +
-        1 + spare buckets leave 1 + spare equal ones. A set with at most
-        ``spare`` sparse buckets need not give these, as one of the equal
-        ones is then well filled. Without this, common passages would link
-        unrelated documents through nearly empty buckets.
+        1 + spare buckets leave 1 + spare equal ones. Empty buckets are equal
+        in unrelated sets and are not given, so a partner shares at least 1 +
+        spare less the empty ones. A set with more empty buckets than that,
+        as a small one can have, also gives its smallest shingles: two such
+        sets above the limit have one of these in common. The lowest bit of a
+        signature tells even from odd bands; the second result has the least
+        number of shared signatures for each of the two.
         """
-        band, found = self.band(len(values)), []
+        band, found, least = self.band(len(values)), [], [1, 1]
         for scheme in (band, band + 1):
             largest = self.bands[scheme + 1] - 1 if self.percent < 100 else scheme
             differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            spare = -(-differ * 15 // 100)
+            spare = differ and -(-differ * SPARE // 100) + 3
             n = differ + 1 + spare
             bucket = ((values >> np.uint64(24)) % np.uint64(n)).astype(np.int64)
             content = np.zeros(n, np.uint64)
             np.add.at(content, bucket, mix(values))
-            sparse = np.bincount(bucket, minlength=n) <= (100 + self.percent) // (6 * (100 - self.percent) or 1)
-            own = mix(content + mix(np.arange(n, dtype=np.uint64) + np.uint64(scheme << 32)))
-            found.append(own[~sparse] if sparse.sum() <= spare else own)
-        return np.concatenate(found)
+            filled = np.bincount(bucket, minlength=n) > 0
+            own = mix(content + mix(np.arange(n, dtype=np.uint64) + np.uint64(scheme << 32)))[filled]
+            if n - len(own) <= spare:
+                least[scheme & 1] = 1 + spare - (n - len(own))
+            else:
+                prefix = values[: len(values) * (100 - self.percent) // 100 + 1]
+                own = np.concatenate([own, mix(prefix + np.uint64(2 * scheme + 1))])
+            found.append(own & ~np.uint64(1) | np.uint64(scheme & 1))
+        return np.concatenate(found), least
 
 
 def shingle_sets(column: pa.Array, size: int):
@@ -115,33 +126,58 @@ def tile_links(nodes: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, per
     return links
 
 
-def _sets(df: DataFrame, size: int, limit: Limit) -> DataFrame:
-    """Add ``n_shingles``, its size ``band``, ``node`` (the set's digest) and its signatures.
+def _sets(texts: DataFrame, size: int, limit: Limit) -> DataFrame:
+    """The documents with ``n_shingles``, its size ``band`` and ``node``, the set's digest.
 
-    Texts with equal sets are one node. A task gives a node's signatures
-    once, so that many copies do not share a signature many times.
+    Texts with equal sets are one node.
     """
-    at = df.columns.index("text")
+    at = texts.columns.index("text")
 
     def start():
-        seen: set[int] = set()
-
         def compute(batch: pa.RecordBatch):
-            counts, bands, nodes, signatures = [], [], [], []
-            for values in shingle_sets(batch.column(at), size):
+            sets = [(len(v), limit.band(len(v)), digest(v) if len(v) else None) for v in shingle_sets(batch.column(at), size)]
+            return [pa.array(values, pa.int64()) for values in zip(*sets)]
+
+        return compute
+
+    return add_columns(texts, "n_shingles long, band long, node long", start, drop=["text"])
+
+
+def _signed(texts: DataFrame, size: int, limit: Limit) -> DataFrame:
+    """A row per node and signature, with the number ``least`` of them that a partner shares.
+
+    A task gives a node's signatures once, so that many copies do not share
+    a signature many times.
+    """
+
+    def sign(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            for values in shingle_sets(batch.column(0), size):
                 node = digest(values) if len(values) else None
-                new = node is not None and node not in seen
+                if node is None or node in seen:
+                    continue
                 seen.add(node)
-                counts.append(len(values))
-                bands.append(limit.band(len(values)))
-                nodes.append(node)
-                signatures.append(limit.signatures(values).view(np.int64) if new else None)
-            numbers = [pa.array(values, pa.int64()) for values in (counts, bands, nodes)]
-            return [*numbers, pa.array(signatures, pa.list_(pa.int64()))]
+                signatures, least = limit.signatures(values)
+                n = len(signatures)
+                least = np.array(least)[(signatures & np.uint64(1)).astype(np.int64)]
+                columns = [np.full(n, node), signatures.view(np.int64), least.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "signature", "least"])
+
+    return texts.select("text").mapInArrow(sign, "node long, signature long, least int")
 
-        return compute
 
-    return add_columns(df, "n_shingles long, band long, node long, signatures array<long>", start, drop=["text"])
+def _families(signed: DataFrame) -> DataFrame:
+    """Nodes that can have a partner, with the ``root`` of their family."""
+    group = Window.partitionBy("signature")
+    for name in ("shared_signatures", "enough_shared"):
+        both = signed.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
+        shared = keep(both.where("low < high").select("node", "signature", "least"), name)
+        enough = shared.groupBy("node", F.expr("signature & 1").alias("odd")).agg(F.count("*").alias("n"), F.max("least").alias("least"))
+        enough = enough.where("n >= least").select("node", "odd")
+        signed = shared.withColumn("odd", F.expr("signature & 1")).join(enough, ["node", "odd"], "left_semi").drop("odd")
+    hub = F.min("node").over(group)
+    return components(signed.select(F.col("node").alias("a"), hub.alias("b")).where("a <> b"))
 
 
 def _tiles(families: DataFrame) -> DataFrame:
@@ -214,9 +250,7 @@ def near_duplicates(df: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     limit = Limit(percent)
     texts = df.select("doc_id", "text")
     docs = keep(_sets(texts, size, limit), "shingle_sets")
-    signed = docs.where("signatures IS NOT NULL").select("node", F.explode("signatures").alias("signature"))
-    hub = F.min("node").over(Window.partitionBy("signature"))
-    family = components(signed.select(F.col("node").alias("a"), hub.alias("b")).where("a <> b"))
+    family = _families(_signed(texts, size, limit))
 
     of_node = docs.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("band").alias("band"))
     members = of_node.join(family, "node")
@@ -225,7 +259,7 @@ def near_duplicates(df: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     rows = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "node", "tiles")
     linked = components(_links(rows, size, percent))
 
-    docs = docs.drop("signatures", "band").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    docs = docs.drop("band").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = docs.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     return docs.join(least.drop("n"), "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
