@@ -12,6 +12,7 @@ import pytest
 from orderlens.operators import shipments
 from orderlens.plans import reports
 from orderlens.sources.tables import read_tables
+from orderlens.sources.writer import read_batches, write_batch
 from orderlens.streaming import jobs as streams
 
 from .compare import assert_same_rows
@@ -62,6 +63,18 @@ def test_shipment_upsert_survives_restart(spark, sf001):
     assert quarantined == shipments.unknown_order_updates(t.order_headers, t.shipment_updates).count()
 
 
+def test_cut_short_and_repeated_attempts_count_once(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="orderlens-attempts-"), "out")
+    rows = spark.range(10).withColumnRenamed("id", "n")
+    for attempt in ("0" * 32, "f" * 32):  # made up: what a killed job leaves, before and after the whole one by name
+        rows.limit(3).write.parquet(f"{root}/batch_id=0/attempt={attempt}")
+    for _ in range(2):
+        write_batch(rows, root, 0)
+    write_batch(rows, root, 1)
+    found = read_batches(spark, root, rows.schema)
+    assert sorted(map(tuple, found.select("batch_id", "n").collect())) == [(b, n) for b in (0, 1) for n in range(10)]
+
+
 def test_merge_is_idempotent_and_order_free(spark, sf001):
     t = read_tables(spark, sf001)
     once = shipments.apply_shipment_updates(t.order_headers, t.shipment_updates)
