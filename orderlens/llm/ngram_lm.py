@@ -1,10 +1,12 @@
 """An n-gram language model of a corpus as a trie on disk.
 
-Words and their successors are counted over the whole corpus and written as
-shards by word hash. A shard holds its words as an Elias-Fano sequence, and
-their successors as a second one, each relative to its context; counts are
-exact, probabilities are quantised to a byte. Tasks map the shards into memory
-and look up only what their texts need.
+Every word is counted after the word before it and after the two words before
+it, over the whole corpus. These contexts are written as shards by hash. A
+shard holds its contexts as an Elias-Fano sequence, and all of their
+successors as a second one, each relative to its context; counts are exact,
+probabilities are quantised to a byte. Tasks map the shards into memory and
+look up only what their texts need. What was never seen after two words backs
+off to one, and then to the single words' probabilities.
 """
 
 from __future__ import annotations
@@ -18,15 +20,15 @@ from pyspark.sql import DataFrame
 
 from .elias_fano import EliasFano
 from .tasks import add_columns
-from .text import LOWER, NON_SPACE, by_document, chunks, hash_words, split_words
+from .text import LOWER, NON_SPACE, by_document, chunks, hash_words, mix, split_words
 from .token_files import open_folder
 
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Taken from each count of a successor and given to unseen ones.
 DISCOUNT = 0.5
-#: Successors seen less often are left to the single words' probabilities.
-MIN_COUNT = 2
+#: Most words in a context.
+CONTEXT_WORDS = 2
 #: Probabilities are kept as steps of this size in log10, from 1 down to 10**-8.
 STEP = 8 / 254
 
@@ -40,11 +42,15 @@ def quantise(p: np.ndarray) -> np.ndarray:
 _VALUES = np.append(10 ** (-STEP * np.arange(255)), 0.0)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes of texts with their ends, the token before each, and each text's first token."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Token hashes of texts with their ends, the contexts of one and two tokens, and each text's first token."""
     words = split_words(LOWER[data], offsets, NON_SPACE)
     found = np.insert(hash_words(words), words.first[1:], END)
-    return found, np.insert(found[:-1], 0, END), words.first + np.arange(len(words.first))
+    first = words.first + np.arange(len(words.first))
+    before = np.insert(found[:-1], 0, END)
+    earlier = np.insert(before[:-1], 0, END)
+    earlier[first[:-1]] = END  # not the last word of the text in front
+    return found, [before, mix(earlier * np.uint64(3) + before)], first
 
 
 def _pack(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> tuple[bytes, ...]:
@@ -55,13 +61,16 @@ def _pack(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> tup
 
 
 def _merge(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sum the counts of equal (context, successor) pairs; sorted."""
-    order = np.lexsort((successor, context))
-    context, successor, counts = context[order], successor[order], counts[order]
-    new = np.ones(len(context), bool)
-    new[1:] = (context[1:] != context[:-1]) | (successor[1:] != successor[:-1])
-    first = np.flatnonzero(new)
-    return context[first], successor[first], np.add.reduceat(counts, first) if len(first) else counts
+    """Sum the counts of equal (context, successor) pairs; sorted. Successors have 32 bits."""
+    order = np.argsort(context)
+    context = context[order]
+    number = np.cumsum(np.diff(context, prepend=context[:1]) != 0).astype(np.uint64)
+    key = (number << np.uint64(32)) | successor[order]
+    inner = np.argsort(key)
+    key, counts = key[inner], counts[order[inner]]
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    successor = key[first] & np.uint64(0xFFFFFFFF)
+    return context[first], successor, np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _arrays(sequence: EliasFano) -> list[np.ndarray]:
@@ -69,10 +78,10 @@ def _arrays(sequence: EliasFano) -> list[np.ndarray]:
 
 
 class Shard:
-    """The words of one range of hashes, with their successors."""
+    """The contexts of one length in one range of hashes, with their successors."""
 
     def __init__(self, arrays: list[np.ndarray]):
-        self.words = EliasFano(*map(int, arrays[0]), *arrays[1:4])
+        self.contexts = EliasFano(*map(int, arrays[0]), *arrays[1:4])
         self.successors = EliasFano(*map(int, arrays[4]), *arrays[5:8])
         self.counts, self.left, self.shares = arrays[8:]
 
@@ -82,12 +91,11 @@ class Shard:
         first = np.flatnonzero(np.diff(context, prepend=~context[:1]))
         total = np.add.reduceat(counts, first)
         number = np.repeat(np.arange(len(first)), np.diff(first, append=len(context)))
-        frequent = counts >= MIN_COUNT
-        share = (counts - DISCOUNT) / total[number] * frequent
+        share = (counts - DISCOUNT) / total[number]
         key = (number.astype(np.uint64) << np.uint64(32)) | successor
         left = quantise(1 - np.bincount(number, share, len(first)))
-        words, successors = EliasFano.build(context[first]), EliasFano.build(key[frequent])
-        return [*_arrays(words), *_arrays(successors), total, left, quantise(share[frequent])]
+        contexts, successors = EliasFano.build(context[first]), EliasFano.build(key)
+        return [*_arrays(contexts), *_arrays(successors), total, left, quantise(share)]
 
     @classmethod
     def read(cls, files, path: str) -> Shard:
@@ -109,19 +117,20 @@ def train(df: DataFrame, folder: str, text: str = "text") -> tuple[int, int, int
     def count(batches):
         for batch in batches:
             for _, data, offsets in chunks(batch.column(0), 16_000_000):
-                found, before, _ = tokens(data, offsets)
+                found, contexts, _ = tokens(data, offsets)
                 low = found & np.uint64(0xFFFFFFFF)
-                context, successor, counts = _merge(before, low, np.ones(len(found), np.int64))
-                # A shard is a range of hashes, so its words stay sorted.
-                shard = ((context >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
-                edges = np.searchsorted(shard, np.arange(n_shards + 1))
-                rows = [
-                    (k, *_pack(context[a:b], successor[a:b].astype(np.uint32), counts[a:b]))
-                    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
-                    if b > a
-                ]
-                names = ["shard", "contexts", "runs", "successors", "counts"]
-                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+                for level, before in enumerate(contexts):
+                    context, successor, counts = _merge(before, low, np.ones(len(found), np.int64))
+                    # A shard is a range of hashes, so its contexts stay sorted.
+                    shard = ((context >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
+                    edges = np.searchsorted(shard, np.arange(n_shards + 1))
+                    rows = [
+                        (level * n_shards + k, *_pack(context[a:b], successor[a:b].astype(np.uint32), counts[a:b]))
+                        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
+                        if b > a
+                    ]
+                    names = ["shard", "contexts", "runs", "successors", "counts"]
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
 
     def write(batches):
         files, root = open_folder(folder)
@@ -130,15 +139,19 @@ def train(df: DataFrame, folder: str, text: str = "text") -> tuple[int, int, int
         def close():
             context, successor, counts = (np.concatenate(x) for x in zip(*parts))
             context, successor, counts = _merge(context, successor.astype(np.uint64), counts.astype(np.int64))
-            arrays = [pa.array([a.tobytes()], pa.large_binary()) for a in Shard.build(context, successor, counts)]
+            built = Shard.build(context, successor, counts)
+            single = shard < n_shards
+            if not single:
+                built[8] = built[8][:0]  # only the totals of single words are asked for
+            arrays = [pa.array([a.tobytes()], pa.large_binary()) for a in built]
             path = posixpath.join(root, f"shard-{shard:06d}.arrow")
             part = f"{path}.{uuid.uuid4().hex}"
             row = pa.RecordBatch.from_arrays(arrays, [str(i) for i in range(len(arrays))])
             with files.open_output_stream(part) as sink, pa.ipc.new_file(sink, row.schema) as out:
                 out.write_batch(row)
             files.move(part, path)
-            n = len(np.unique(context))
-            return pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [int(counts.sum())], "words": [n]})
+            n_tokens, n_words = (int(counts.sum()), len(np.unique(context))) if single else (0, 0)
+            return pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [n_tokens], "words": [n_words]})
 
         for batch in batches:
             for at, contexts, runs, successors, counts in zip(*(c.to_pylist() for c in batch.columns)):
@@ -155,7 +168,7 @@ def train(df: DataFrame, folder: str, text: str = "text") -> tuple[int, int, int
     files.create_dir(root, recursive=True)
     fields = "shard long, contexts binary, runs binary, successors binary, counts binary"
     counted = df.select(text).mapInArrow(count, fields)
-    placed = counted.repartition(n_shards, "shard").sortWithinPartitions("shard")
+    placed = counted.repartition(CONTEXT_WORDS * n_shards, "shard").sortWithinPartitions("shard")
     rows = placed.mapInArrow(write, "shard long, tokens long, words long").collect()  # one per shard
     return n_shards, sum(r["tokens"] for r in rows), sum(r["words"] for r in rows)
 
@@ -165,7 +178,7 @@ def score(df: DataFrame, folder: str, model: tuple[int, int, int], text: str = "
 
     New columns: ``n_tokens`` (words and the end), ``n_known`` (those seen in
     training), ``base_score``, the log10 probability by single words, and
-    ``score``, by words given the word before. A null text counts as empty:
+    ``score``, by words given the two words before. A null text counts as empty:
     an end alone. With a model of no texts every token is unknown. Every row
     is scored by itself; other columns stay, but one with a new column's
     name is replaced.
@@ -175,41 +188,46 @@ def score(df: DataFrame, folder: str, model: tuple[int, int, int], text: str = "
 
     def start():
         files, root = open_folder(folder)
-        paths = [posixpath.join(root, f"shard-{k:06d}.arrow") for k in range(n_shards)]
+        paths = [posixpath.join(root, f"shard-{k:06d}.arrow") for k in range(CONTEXT_WORDS * n_shards)]
         there = [info.is_file for info in files.get_file_info(paths)]
         shards = [Shard.read(files, path) if known else None for path, known in zip(paths, there)]
 
-        def look_up(context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, ...]:
-            """For sorted pairs: the context's count and free share, and the successor's share."""
+        def look_up(level: int, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, ...]:
+            """For each pair: the context's count if it is a single word, its free share, and the successor's share."""
+            order = np.argsort(context)
+            context, successor = context[order], successor[order]
             counts, left, share = np.zeros(len(context), np.int64), np.ones(len(context)), np.zeros(len(context))
             place = ((context >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
             edges = np.searchsorted(place, np.arange(n_shards + 1))
-            for shard, a, b in zip(shards, edges[:-1], edges[1:]):
+            for shard, a, b in zip(shards[level * n_shards :], edges[:-1], edges[1:]):
                 if shard is None or a == b:
                     continue
                 first = np.flatnonzero(np.diff(context[a:b], prepend=~context[a : a + 1]))
-                word = shard.words.find(context[a:b][first])
-                word = np.repeat(word, np.diff(first, append=b - a))
-                known = np.flatnonzero(word >= 0)
-                counts[a + known] = shard.counts[word[known]]
-                left[a + known] = _VALUES[shard.left[word[known]]]
-                found = shard.successors.find((word[known].astype(np.uint64) << np.uint64(32)) | successor[a + known])
+                number = shard.contexts.find(context[a:b][first])
+                number = np.repeat(number, np.diff(first, append=b - a))
+                known = np.flatnonzero(number >= 0)
+                number = number[known]
+                if level == 0:
+                    counts[a + known] = shard.counts[number]
+                left[a + known] = _VALUES[shard.left[number]]
+                found = shard.successors.find((number.astype(np.uint64) << np.uint64(32)) | successor[a + known])
                 share[a + known[found >= 0]] = _VALUES[shard.shares[found[found >= 0]]]
-            return counts, left, share
+            back = np.empty_like(order)
+            back[order] = np.arange(len(order))
+            return counts[back], left[back], share[back]
 
         def compute(batch: pa.RecordBatch):
             columns = []
             for _, data, offsets in chunks(batch.column(at)):
-                found, before, first = tokens(data, offsets)
-                order = np.argsort(before)
-                counts, left, share = (np.empty(len(found), kind) for kind in (np.int64, float, float))
-                looked_up = look_up(before[order], found[order] & np.uint64(0xFFFFFFFF))
-                counts[order], left[order], share[order] = looked_up
+                found, contexts, first = tokens(data, offsets)
+                low = found & np.uint64(0xFFFFFFFF)
+                (counts, left, share), (_, left_2, share_2) = (look_up(k, c, low) for k, c in enumerate(contexts))
                 # Every token is the context of the next, and an end that of its text's first.
                 own = np.append(counts[1:], 0)
                 own[first[1:] - 1] = counts[first[:-1]]
                 single = (own + 0.5) / (n_tokens + 0.5 * (n_words + 1))
-                logs = [np.log10(single), np.log10(share + left * single + 1e-30)]
+                chance = share_2 + left_2 * (share + left * single)
+                logs = [np.log10(single), np.log10(chance + 1e-30)]
                 sums = [np.add.reduceat(x, first[:-1]) for x in logs]
                 columns.append((np.diff(first), by_document(own > 0, first), *sums))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]

@@ -142,6 +142,40 @@ def test_language_model_counts_and_probabilities(docs, texts, tmp_path):
         assert found[i][3] <= 0
 
 
+def test_language_model_backs_off_from_two_words_to_one(docs, texts, tmp_path):
+    """Every successor counts, also one seen once; the last text holds pairs and words that were never seen."""
+    from math import log10
+
+    def tokens(text):
+        return [None, None] + TOKENS.findall(lower(text)) + [None]
+
+    after, words = {}, Counter()
+    for text in texts:
+        own = tokens(text)
+        words.update(own[2:])
+        for k in range(2, len(own)):
+            for context in (own[k - 1 : k], own[k - 2 : k]):
+                after.setdefault(tuple(context), Counter())[own[k]] += 1
+
+    def chance(context, word):
+        if not context:
+            return (words[word] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+        seen, rest = after.get(tuple(context), Counter()), chance(context[1:], word)
+        if not seen:
+            return rest
+        return (max(seen[word] - 0.5, 0) + 0.5 * len(seen) * rest) / seen.total()
+
+    model = ngram_lm.train(docs, str(tmp_path / "lm"))
+    asked = [*texts, "one the never seen alpha beta one"]
+    rows = docs.sparkSession.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = by_id(ngram_lm.score(rows, str(tmp_path / "lm"), model), "score")
+    for i, text in enumerate(asked):
+        own = tokens(text)
+        expected = sum(log10(chance(own[k - 2 : k], own[k])) for k in range(2, len(own)))
+        # Bytes keep shares and free shares to half a step each.
+        assert found[i][0] == pytest.approx(expected, abs=1.5 * ngram_lm.STEP * (len(own) - 2))
+
+
 def test_languages_are_told_apart(spark):
     known = {"en": "the house that we built on the hill is not small", "de": "das haus auf dem berg ist nicht sehr klein"}
     rows = spark.createDataFrame([(t, k) for k, t in known.items()] + [(None, "en"), ("x", None)], "text string, lang string")
