@@ -14,7 +14,7 @@ import re
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tasks import keep
@@ -54,7 +54,7 @@ FEATURES = [
 #: Proposals whose format alone says that they are secrets.
 SECRET = r"""^AKIA[0-9A-Z]{16}$|^(?i:password|passwd|token|secret|api_?key) ?[=:] ?"?[A-Za-z0-9_/+.-]{12,}$"""
 
-#: Most proposals that the trees learn from, and as many again for the threshold.
+#: Most proposals of each label that the trees learn from, and as many again for the threshold.
 TRAINING_ROWS = 20_000
 MIN_PRECISION = 0.99
 
@@ -115,19 +115,27 @@ def tree_sql(lines: list[str], features: str) -> str:
 def train(proposals: DataFrame, rows: int = TRAINING_ROWS, min_precision: float = MIN_PRECISION) -> str | None:
     """Learn from labelled proposals; returns the SQL test of a proposal ``s``.
 
-    Learns from at most ``rows`` distinct proposals and calibrates the
-    threshold on as many others: the lowest score from which on at least
-    ``min_precision`` are secrets. None if the labels do not differ or no
-    threshold is good enough, in which case nothing is added.
+    Learns from at most ``rows`` distinct proposals of each label and
+    calibrates the threshold on as many others: the lowest score from which
+    on at least ``min_precision`` are secrets. A label's only proposal serves
+    for both. Weights keep the labels' shares as they are in all proposals.
+    None if the labels do not differ or no threshold is good enough.
     """
-    seen = proposals.where("label IS NOT NULL").select("features", "label").groupBy("features", "label").count()
-    picked = seen.withColumn("_order", F.xxhash64("features", "label")).orderBy("_order", "label").limit(2 * rows)
-    picked = keep(picked.withColumn("vector", array_to_vector("features")), "pii_training").withColumnRenamed(
-        "count", "weight"
-    )
-    learn, check = picked.where("_order % 2 = 0"), picked.where("_order % 2 <> 0")
-    if learn.select("label").distinct().count() < 2:
+    seen = proposals.where("label IS NOT NULL").groupBy("features", "label").count()
+    seen = keep(seen.withColumn("_order", F.xxhash64("features")), "pii_vectors")
+    totals = dict(map(tuple, seen.groupBy("label").agg(F.sum("count")).collect()))  # at most two rows
+    if len(totals) < 2:
         return None
+    no, yes = (seen.where(F.col("label") == k).orderBy("_order", "features").limit(2 * rows) for k in (0, 1))
+    label = Window.partitionBy("label")
+    place = F.row_number().over(label.orderBy("_order", "features"))
+    halves = F.when(F.count("*").over(label) == 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(place % 2))
+    picked = no.union(yes).withColumn("halves", halves).withColumn("half", F.explode("halves"))
+    total = F.when(F.col("label") == 1, totals[1]).otherwise(totals[0])
+    weight = F.col("count") * total / F.sum("count").over(Window.partitionBy("label", "half"))
+    picked = picked.select("label", "half", array_to_vector("features").alias("vector"), weight.alias("weight"))
+    picked = keep(picked, "pii_training")
+    learn, check = picked.where("half = 1"), picked.where("half = 0")
     booster = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=7)
     model = booster.setCheckpointInterval(-1).fit(learn)
     score = F.round(vector_to_array("probability")[1], 2)
@@ -150,19 +158,19 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
 
     A span is (start, rank, end, kind) with code-point places, the end
     exclusive. Base kinds come in the order of :data:`KINDS`; spans that the
-    trees add are of kind ``secret``, never overlap a base span, and of two
-    that overlap the longer stays. A null text counts as empty and has no
+    trees add, and all secrets by their format, are of kind ``secret`` and
+    never overlap a base span. Of two that overlap a secret by its format
+    stays, or else the longer. A null text counts as empty and has no
     spans. Every row is read by itself; other columns stay, but one named
     ``spans`` is replaced.
     """
     table = keep(propose(df.drop("spans"), text), "pii_proposals")
     test = train(table.select(F.explode("_more").alias("s")).select("s.*"))
-    if test is None:
-        return table.withColumn("spans", F.col("_base")).drop("_base", "_more")
-    table = table.withColumn("_more", F.expr(f"filter(_more, s -> s.label IS NOT NULL AND {test})"))
+    chosen = "s.label = 1" if test is None else f"s.label = 1 OR (s.label = 0 AND {test})"
+    table = table.withColumn("_more", F.expr(f"filter(_more, s -> {chosen})"))
     added = """transform(
         filter(_more, s -> NOT exists(_more, o -> o.start < s.end AND s.start < o.end
-            AND struct(o.end - o.start, -o.start) > struct(s.end - s.start, -s.start))),
+            AND struct(o.label, o.end - o.start, -o.start) > struct(s.label, s.end - s.start, -s.start))),
         s -> struct(s.start, 4 AS rank, s.end, 'secret' AS kind))"""
     spans = F.expr(f"array_sort(concat(_base, array_distinct({added})))")
     return table.withColumn("spans", spans).drop("_base", "_more")

@@ -219,6 +219,17 @@ def test_personal_data_formats(spark):
     assert redacted[4] == ("[PHONE] +12",) and redacted[5] == (None,)
 
 
+def test_few_secrets_are_learned_and_found(spark):
+    """The keys and the proposals are made up for the test."""
+    docs = spark.createDataFrame([(1, "password = a1b2c3d4e5f6g7"), (2, "nothing here")], "doc_id long, text string")
+    found = by_id(pii.find_personal_data(docs), "spans")
+    assert [(s["kind"], s["start"], s["end"]) for s in found[1][0]] == [("secret", 0, 25)] and found[2] == ([],)
+    rows = [([float(k), 0.0, 0.0, 0.0, 0.0, 0.0, 0.0], 0) for k in range(2000)]
+    rows += [([20.0, 0.5, 0.0, 0.5, 9.0, 1.0, 1.0], 1)] * 3
+    proposals = spark.createDataFrame(rows, "features array<double>, label int")
+    assert pii.train(proposals, rows=20) is not None
+
+
 def test_quality_counts(docs, texts):
     found = by_id(quality_rules.apply_rules(docs), "n_words", "n_dup_lines", "n_repeat_words", "base_failed")
     for i, text in enumerate(texts):
