@@ -177,10 +177,10 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def redact(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
-    """Put the kind of each span, as in ``[EMAIL]``, in its place; of overlapping spans the first counts."""
+    """Put the kind of each span, as in ``[EMAIL]``, in its place; overlapping spans share the first one's."""
     cut = f"""CASE WHEN size({spans}) = 0 THEN {text} ELSE aggregate({spans},
         struct(0 AS at, cast(array() AS array<string>) AS parts),
-        (a, s) -> CASE WHEN s.start < a.at THEN a ELSE struct(s.end AS at, array_append(a.parts,
+        (a, s) -> CASE WHEN s.start < a.at THEN struct(greatest(a.at, s.end) AS at, a.parts AS parts) ELSE struct(s.end AS at, array_append(a.parts,
             concat(substr({text}, a.at + 1, s.start - a.at), '[', upper(s.kind), ']')) AS parts) END,
         a -> concat(array_join(a.parts, ''), substr({text}, a.at + 1))) END"""
     return df.withColumn(text, F.expr(cut))

@@ -230,6 +230,13 @@ def test_few_secrets_are_learned_and_found(spark):
     assert pii.train(proposals, rows=20) is not None
 
 
+def test_redaction_removes_all_of_overlapping_spans(spark):
+    """The number and the address are made up for the test."""
+    df = spark.createDataFrame([(1, "Call +1 (274) 555-9629jo.doe@example.org now")], "doc_id long, text string")
+    df = pii.propose(df)
+    assert by_id(pii.redact(df, spans="_base"), "text") == {1: ("Call [PHONE] now",)}
+
+
 def test_quality_counts(docs, texts):
     found = by_id(quality_rules.apply_rules(docs), "n_words", "n_dup_lines", "n_repeat_words", "base_failed")
     for i, text in enumerate(texts):
