@@ -86,8 +86,8 @@ def propose(df: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     for kind, (pattern, needs, _) in KINDS.items():
         df = _find(df, f"_{kind}", pattern, needs)
-    for name, pattern in (("_assigned", ASSIGNED), ("_token", TOKEN)):
-        df = _find(df, name, pattern, "[0-9]|[A-Za-z]{18}")
+    for name, pattern, needs in (("_assigned", ASSIGNED, "[=:]"), ("_token", TOKEN, "[0-9]|[A-Za-z]{18}")):
+        df = _find(df, name, pattern, needs)
     base = [
         f"transform(filter(_{kind}, s -> {test}), s -> struct(s.start, {rank} AS rank, s.end, '{kind}' AS kind))"
         for rank, (kind, (_, _, test)) in enumerate(KINDS.items())

@@ -237,6 +237,12 @@ def test_redaction_removes_all_of_overlapping_spans(spark):
     assert by_id(pii.redact(df, spans="_base"), "text") == {1: ("Call [PHONE] now",)}
 
 
+def test_assigned_values_need_no_digit(spark):
+    """The password is made up for the test."""
+    df = pii.propose(spark.createDataFrame([(1, "my password = correcthorsebat")], "doc_id long, text string"))
+    assert [(s["start"], s["end"], s["label"]) for s in by_id(df, "_more")[1][0]] == [(3, 29, 1)]
+
+
 def test_quality_counts(docs, texts):
     found = by_id(quality_rules.apply_rules(docs), "n_words", "n_dup_lines", "n_repeat_words", "base_failed")
     for i, text in enumerate(texts):
