@@ -8,6 +8,7 @@ with the fewest phrases per letter wins.
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -22,6 +23,9 @@ from .text import LOWER, by_document, chunks, split_words
 #: Labelled documents per language that the automata learn from, and characters of each.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 500
+#: A text is in a language if it takes at most this share of the phrases that random letters take.
+#: Texts in their own language take about a third; those in others half, often far more.
+KNOWN_SHARE = 0.6
 
 #: Bytes of ASCII letters and of non-ASCII characters.
 _LETTER_BYTES = ((np.arange(256) >= 97) & (np.arange(256) <= 122)) | (np.arange(256) >= 128)
@@ -76,6 +80,16 @@ def letters(text: str) -> str:
     return f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
 
 
+def most_phrases(automaton: dict[tuple[int, str], int]) -> float:
+    """The phrases per letter up to which a text counts as one in the automaton's language."""
+    pick = random.Random(1)
+    known = sorted(char for state, char in automaton if state == 0 and char != " ")
+    if not known:
+        return 0.0
+    words = ["".join(pick.choices(known, k=6)) for _ in range(500)]
+    return KNOWN_SHARE * sum(phrases(automaton, f" {word} ") for word in words) / (6 * len(words))
+
+
 def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> dict[str, dict]:
     """A suffix automaton per value of ``lang``.
 
@@ -99,16 +113,19 @@ def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = S
 
 
 def identify(df: DataFrame, automata: dict[str, dict], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` for each whole text.
+    """Add ``lang_pred``, ``score`` and ``is_known`` for each whole text.
 
     ``und`` with score 0 stands for a null text, one without letters, or
     when no language was learned. Otherwise ``score`` says how many phrases
     the best language saves against the second best (0 to 1; 1 if there is
-    only one). Of equal languages the first by name wins. Every row is read
-    by itself; other columns stay, but one with a new column's name is
+    only one). Of equal languages the first by name wins. ``is_known`` tells
+    whether the text takes few enough phrases per letter to be in that
+    language at all; short texts, whose counts vary more, may take some more.
+    Every row is read by itself; other columns stay, but one with a new column's name is
     replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(automata)
+    limits = np.array([most_phrases(automaton) for automaton in automata.values()])
     at = df.columns.index(text)
 
     def start():
@@ -130,7 +147,7 @@ def identify(df: DataFrame, automata: dict[str, dict], text: str = "text") -> Da
             return np.array([rows[codes[w]] for w in words], np.int64).reshape(len(words), len(names) + 1)
 
         def compute(batch: pa.RecordBatch):
-            best, score = [], []
+            best, score, is_known = [], [], []
             for _, data, offsets in chunks(batch.column(at)):
                 words = split_words(LOWER[data], offsets, _LETTER_BYTES)
                 ends = np.stack([words.starts, words.ends], 1).ravel()
@@ -149,11 +166,14 @@ def identify(df: DataFrame, automata: dict[str, dict], text: str = "text") -> Da
                     saved = 1 - least[:, 0] / np.maximum(least[:, 1], 1) if len(names) > 1 else np.ones(len(counts))
                     best += np.where(sure, np.array(names)[np.argmin(counts, axis=1)], "und").tolist()
                     score += np.where(sure, saved, 0.0).tolist()
+                    most = limits[np.argmin(counts, axis=1)] * total[:, 0] + np.sqrt(total[:, 0])
+                    is_known += (sure & (least[:, 0] <= most)).tolist()
                 else:
                     best += ["und"] * len(total)
                     score += [0.0] * len(total)
-            return [pa.array(best, pa.string()), pa.array(score, pa.float64())]
+                    is_known += [False] * len(total)
+            return [pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(is_known, pa.bool_())]
 
         return compute
 
-    return add_columns(df, "lang_pred string, score double", start)
+    return add_columns(df, "lang_pred string, score double, is_known boolean", start)

@@ -8,7 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import (
     byte_bpe,
     decontamination,
@@ -185,6 +187,19 @@ def test_languages_are_told_apart(spark):
     assert found == {1: ("en",), 2: ("de",), 3: ("und",), 4: ("und",), 5: ("und",)}
 
 
+def test_only_texts_in_a_learned_language_are_kept(spark):
+    """The texts are made up for the test; the last two are letters without a language, and another alphabet."""
+    english = "the house that we built on the hill is not small and the people who live there like it very much"
+    german = "das haus auf dem berg ist nicht sehr klein und die leute die dort wohnen haben es alle sehr gern"
+    texts = [(1, "en", english), (2, "de", german), (3, None, "the people on the hill like the house")]
+    texts += [(4, None, "qzxv jkwq vvxz pqjx zzkq wxjv qkzp xvqj kkzx jqwv"), (5, None, "дом на горе не очень маленький")]
+    docs = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    kept = by_id(corpus_pipeline.known_language(spark, docs, ""), "lang")
+    assert kept == {1: ("en",), 2: ("de",), 3: ("en",)}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 5
+
+
 def test_licence_expressions_and_notices(spark):
     assert licenses.evaluate("(MIT OR GPL-3.0) AND Apache-2.0") == ({"mit", "gpl-3.0", "apache-2.0"}, 0.2)
     assert licenses.evaluate("GPL-2.0 WITH Classpath-exception-2.0") == ({"gpl-2.0"}, 0.5)
