@@ -93,14 +93,17 @@ def most_phrases(automaton: dict[tuple[int, str], int]) -> float:
 def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> dict[str, dict]:
     """A suffix automaton per value of ``lang``.
 
-    Learns from the first ``chars`` characters of at most ``documents`` rows
-    per language, picked by a hash of their text. Rows without language or
-    text are left out.
+    Learns from ``chars`` characters of at most ``documents`` texts per
+    language. A hash of the text picks both the texts and the place in them,
+    so that copies count once and a shared beginning does not fill the sample.
+    Rows without language or text are left out.
     """
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     own = Window.partitionBy("lang").orderBy(F.xxhash64("sample"), "sample")
     rows = (
         labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-        .select("lang", F.substring("text", 1, chars).alias("sample"))
+        .select("lang", F.substring("text", start.cast("int"), F.lit(chars)).alias("sample"))
+        .distinct()
         .withColumn("place", F.row_number().over(own))
         .where(F.col("place") <= documents)
         .select("lang", "place", "sample")

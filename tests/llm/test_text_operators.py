@@ -200,6 +200,16 @@ def test_only_texts_in_a_learned_language_are_kept(spark):
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 5
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    """The texts are made up for the test: many copies, and many texts under one heading."""
+    heading = "same heading " * 3
+    rows = [("copied words only", "en")] * 50 + [(heading + f"{a}{b}{a}{b} " * 20, "de") for a in "xyzq" for b in "klmn"]
+    rows += [("another text", "en")]
+    automata = language_id.learn(spark.createDataFrame(rows, "text string, lang string"), documents=2, chars=30)
+    assert language_id.phrases(automata["en"], " another ") == language_id.phrases(automata["en"], " copied ") == 1
+    assert any(language_id.phrases(automata["de"], f"{a}{b}{a}{b}") == 1 for a in "xyzq" for b in "klmn")
+
+
 def test_licence_expressions_and_notices(spark):
     assert licenses.evaluate("(MIT OR GPL-3.0) AND Apache-2.0") == ({"mit", "gpl-3.0", "apache-2.0"}, 0.2)
     assert licenses.evaluate("GPL-2.0 WITH Classpath-exception-2.0") == ({"gpl-2.0"}, 0.5)
