@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_folder
-from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, ngram_lm, pii, quality_rules, repeated_text, token_files
+from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, mixture_shards, ngram_lm, pii, quality_rules, repeated_text, token_files
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -117,3 +117,21 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     return repeated_text.remove_repeats(docs, length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Deal all documents into eight shards of equal row counts, each with the mixture of all sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, path, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return mixture_shards.interleave(docs, n_shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
