@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_folder
-from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, mixture_shards, ngram_lm, pii, quality_rules, repeated_text, token_files
+from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, mixture_shards, ngram_lm, pii, quality_rules, repeated_text, token_alignment, token_files
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -135,3 +135,15 @@ def document_shards(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def aligned_tokenizers(spark: SparkSession, path: str) -> DataFrame:
+    """Align byte-level and SentencePiece tokens in every document, and count the linked ids over all of them."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(_tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        definition, model = a.read(), b.read()
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, definition, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
