@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_job_folder
-from . import byte_bpe, decontamination, jaccard_join, language_id, licenses, mixture_shards, ngram_lm, pii, quality_rules, repeated_text, token_alignment, token_files
+from . import byte_bpe, decontamination, jaccard_join, language_id, lexical_search, licenses, mixture_shards, ngram_lm, pii, quality_rules, repeated_text, token_alignment, token_files
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -147,3 +147,8 @@ def aligned_tokenizers(spark: SparkSession, path: str) -> DataFrame:
     return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def benchmark_search(spark: SparkSession, path: str) -> DataFrame:
+    """The fifty best documents for every benchmark item, by the terms they share."""
+    return lexical_search.rank_documents(_table(spark, path, "documents"), _table(spark, path, "benchmark"), k=50)
