@@ -22,13 +22,13 @@ from .tasks import keep
 from .text import ALNUM, LOWER, chunks, hash_words, split_words
 
 #: Text of items searched at once; more items are searched in several passes.
-BLOCK_CHARS = 5_000_000
+BLOCK_CHARS = 1_000_000
 #: Postings indexed at once in a task.
 POSTINGS = 2_000_000
-#: Documents of a block aimed at, and the most blocks of a posting list.
-BLOCK_DOCS, LIST_BLOCKS = 32, 32
-#: The most numbers in the summaries of one posting list.
-SUMMARY_SIZE = 4_000_000
+#: Kinds of similar documents, by which posting lists are cut into blocks.
+KINDS = 32
+#: A list of fewer documents needs no blocks.
+SHORT_LIST = 32
 #: Stands for a null document id, which comes before all others.
 NO_ID = np.iinfo(np.int64).min
 
@@ -63,23 +63,19 @@ class Postings:
         return np.add.reduceat(values, self.first[:-1], axis=0)
 
 
-def cluster(own: Postings, width: int) -> np.ndarray:
-    """Deal the documents of a posting list into blocks: each joins the one of some spread documents most like it."""
+def cluster(own: Postings, n_terms: int) -> np.ndarray:
+    """Deal documents into kinds: each joins the one of some spread documents that is most like it."""
     n = len(own.ids)
-    n_blocks = max(min(-(-n // BLOCK_DOCS), LIST_BLOCKS, SUMMARY_SIZE // width), 1)
-    if n_blocks == 1:
-        return np.zeros(n, np.int64)
-    centres = own.of(np.arange(n_blocks) * n // n_blocks)
-    impacts = np.zeros((width, n_blocks), np.float32)
-    numbers = np.repeat(np.arange(n_blocks), np.diff(centres.first))
-    impacts[centres.terms, numbers] = centres.impacts
-    impacts /= np.sqrt((impacts**2).sum(0))
-    blocks = [np.zeros(0, np.int64)]
-    for at in range(0, n, 2048):
-        part = own.of(np.arange(at, min(at + 2048, n)))
-        alike = part.sums(impacts[part.terms] * part.impacts[:, None].astype(np.float32))
-        blocks.append(alike.argmax(1))
-    return np.concatenate(blocks)
+    n_kinds = min(KINDS, n)
+    centres = own.of(np.arange(n_kinds) * n // n_kinds)
+    impacts = np.zeros((n_terms, n_kinds), np.float32)
+    impacts[centres.terms, np.repeat(np.arange(n_kinds), np.diff(centres.first))] = centres.impacts
+    impacts /= np.maximum(np.sqrt((impacts**2).sum(0)), 1)
+    kinds = [np.zeros(0, np.int64)]
+    for at in range(0, n, 1024):
+        part = own.of(np.arange(at, min(at + 1024, n)))
+        kinds.append(part.sums(impacts[part.terms] * part.impacts[:, None].astype(np.float32)).argmax(1))
+    return np.concatenate(kinds)
 
 
 class Best:
@@ -100,47 +96,53 @@ class Best:
         self.ids, self.scores = ids[order], scores[order]
 
 
-def search(postings: Postings, items: list[Best], askers: dict[int, list[tuple[int, int]]]) -> None:
+def search(postings: Postings, items: list[Best], askers: dict[int, list[tuple[int, int]]], n_terms: int) -> None:
     """Improve the items' best documents by those in ``postings``.
 
-    ``askers`` leads from each term, highest weight first, to the items that
-    ask for it, with its place in the item. When an item comes to a term, the
-    documents that hold one of its earlier terms are settled: they were scored
-    or ruled out. So only the terms from there on count towards a bound.
+    Terms are numbered by weight, the highest first. ``askers`` leads from
+    each term, in this order, to the items that ask for it, with its place in
+    the item. When an item comes to a term, the documents that hold one of its
+    earlier terms are settled: they were scored or ruled out. So only the
+    terms from there on count towards a bound, and a summary needs no others.
     """
-    n_terms = max(askers, default=0) + 1
     order = np.argsort(postings.terms, kind="stable")
     edges = np.searchsorted(postings.terms[order], np.arange(n_terms + 1))
     docs = np.repeat(np.arange(len(postings.ids)), np.diff(postings.first))[order]
-    highest = np.zeros(n_terms, np.int64)
-    np.maximum.at(highest, postings.terms, postings.impacts)
+    highest = np.maximum.reduceat(np.append(postings.impacts[order], 0), edges[:-1]) * (np.diff(edges) > 0)
     bounds = [np.cumsum(highest[item.terms][::-1])[::-1] for item in items]
+    kinds = cluster(postings, n_terms)
+    summary = np.zeros((KINDS, n_terms), np.int64)
+    role = np.zeros(n_terms, np.int64)
     for term, asking in askers.items():
-        asking = [(i, at) for i, at in asking if bounds[i][at] >= items[i].least]
-        if not asking or edges[term] == edges[term + 1]:
+        held = docs[edges[term] : edges[term + 1]]
+        asking = [(i, at) for i, at in asking if len(held) and bounds[i][at] >= items[i].least]
+        if not asking:
             continue
-        own = postings.of(docs[edges[term] : edges[term + 1]])
-        present, own.terms = np.unique(own.terms, return_inverse=True)
-        blocks = cluster(own, len(present))
-        summary = np.zeros((int(blocks.max()) + 1, len(present) + 1), np.int64)
-        np.maximum.at(summary, (np.repeat(blocks, np.diff(own.first)), own.terms), own.impacts)
+        long = len(held) > SHORT_LIST
+        if long:
+            own = order[edges[term] : edges[term + 1]]  # postings of a document are sorted by term
+            rest = postings.first[held + 1] - own
+            at = ranges(own, rest)
+            cells = np.repeat(kinds[held] * n_terms, rest) + postings.terms[at]
+            np.maximum.at(summary.ravel(), cells, postings.impacts[at])
         for i, at in asking:
             item = items[i]
-            place = np.minimum(np.searchsorted(present, item.terms), len(present) - 1)
-            place[present[place] != item.terms] = len(present)  # the last column is empty
-            open_ = summary[:, place[at:]].sum(1) >= item.least
-            if not open_.any():
+            some = held
+            if long:
+                open_ = summary[:, item.terms[at:]].sum(1) >= item.least
+                some = held[open_[kinds[held]]]
+            if not len(some):
                 continue
-            found = own if open_.all() else own.of(np.flatnonzero(open_[blocks]))
-            role = np.zeros(len(present) + 1, np.int64)
-            role[place[:at]], role[place[at:]] = 1 << 40, 1
-            role[-1] = 0
-            role = role[found.terms]
-            new = found.sums(role) < 1 << 40  # without an earlier term
-            scores = found.sums(found.impacts * (role == 1))
-            new &= scores >= item.least
+            found = postings.of(some)
+            role[item.terms[:at]], role[item.terms[at:]] = 1 << 40, 1
+            roles = role[found.terms]
+            role[item.terms] = 0
+            scores = found.sums(found.impacts * (roles == 1))
+            new = (found.sums(roles) < 1 << 40) & (scores >= item.least)  # the others hold an earlier term
             if new.any():
                 item.add(found.ids[new], scores[new])
+        if long:
+            summary.ravel()[cells] = 0
 
 
 def _index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -167,13 +169,14 @@ def _index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return keep(docs.mapInArrow(count, fields).where("n > 0"), "term_index")
 
 
-def _collections(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[Postings]:
-    """Rows of the index, gathered into pieces of some :data:`POSTINGS`."""
+def _collections(batches: Iterator[pa.RecordBatch], weights: np.ndarray, number: np.ndarray) -> Iterator[Postings]:
+    """Rows of the index, gathered into pieces of some :data:`POSTINGS`, with terms by their ``number``."""
 
     def whole() -> Postings:
         ids, lengths, sizes, terms, times = (np.concatenate(own) for own in zip(*parts))
         impacts = weights[terms] * ((1_000_000_000 * times) // (1000 * times + 20 * np.repeat(lengths, sizes)))
-        return Postings(ids, np.append(0, np.cumsum(sizes)), terms, impacts)
+        order = np.argsort((np.repeat(np.arange(len(ids)), sizes) << 32) | number[terms])
+        return Postings(ids, np.append(0, np.cumsum(sizes)), number[terms][order], impacts[order])
 
     parts, size = [], 0
     for batch in batches:
@@ -202,19 +205,20 @@ def _search_block(docs: DataFrame, texts: list[str | None], k: int) -> DataFrame
         held[term] = n
     weights = np.array([floor(1000 * log((2 * n_docs + 2) / (2 * n + 1))) for n in held.tolist()], np.int64)
 
-    items = [np.searchsorted(vocabulary, own) for own in own_terms]
-    items = [own[np.argsort(-weights[own], kind="stable")] for own in items]
-    asked: dict[int, list[tuple[int, int]]] = {t: [] for t in np.argsort(-weights, kind="stable").tolist()}
+    by_weight = np.argsort(-weights, kind="stable")
+    number = np.argsort(by_weight)  # of each term, the highest weight first
+    items = [np.sort(number[np.searchsorted(vocabulary, own)]) for own in own_terms]
+    asked: dict[int, list[tuple[int, int]]] = {t: [] for t in range(len(vocabulary))}
     for i, own in enumerate(items):
         for at, term in enumerate(own.tolist()):
             asked[term].append((i, at))
-    shared = spark.sparkContext.broadcast((weights, items, {t: own for t, own in asked.items() if own}))
+    shared = spark.sparkContext.broadcast((weights, number, items, {t: own for t, own in asked.items() if own}))
 
     def run(batches):
-        weights, items, askers = shared.value
+        weights, number, items, askers = shared.value
         best = [Best(own, k) for own in items]
-        for postings in _collections(batches, weights):
-            search(postings, best, askers)
+        for postings in _collections(batches, weights, number):
+            search(postings, best, askers, len(weights))
         numbers = np.repeat(np.arange(len(best)), [len(b.ids) for b in best])
         ids, scores = (np.concatenate([np.zeros(0, np.int64), *[getattr(b, c) for b in best]]) for c in ("ids", "scores"))
         yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(ids, mask=ids == NO_ID), pa.array(scores)], names)

@@ -65,14 +65,14 @@ def test_ranks_match_a_plain_scoring(spark, tables, monkeypatch, postings, chars
 
 
 def test_blocks_hold_similar_documents():
-    """Two kinds of documents share one term; no block mixes them."""
+    """Documents of two kinds share one term; no block mixes them."""
     n = 200
     kind = np.arange(n) // 5 % 2
     terms = np.stack([np.zeros(n, int), 1 + kind], 1).ravel()
     own = lexical_search.Postings(np.arange(n), np.arange(n + 1) * 2, terms, np.ones(2 * n, int))
-    blocks = lexical_search.cluster(own, 3)
+    blocks = lexical_search.cluster(own, 3).tolist()
     assert len(set(blocks)) > 1
-    assert all(len(set(kind[blocks == b])) == 1 for b in set(blocks))
+    assert all(len({k for k, own in zip(kind.tolist(), blocks) if own == b}) == 1 for b in set(blocks))
 
 
 def test_no_rows(spark):
