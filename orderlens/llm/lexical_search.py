@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .tasks import keep
-from .text import ALNUM, LOWER, chunks, hash_words, split_words
+from .text import ALNUM, LOWER, chunks, hash_words, ranges, split_words
 
 #: Text of items searched at once; more items are searched in several passes.
 BLOCK_CHARS = 1_000_000
@@ -39,11 +39,6 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hash_words(words), words.first
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All places of the ranges that begin at ``starts``, one range after another."""
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-
-
 @dataclass
 class Postings:
     """Documents with the impacts of their terms: ``first[d] : first[d + 1]`` are those of document d."""

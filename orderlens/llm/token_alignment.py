@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .tasks import add_columns, keep
-from .text import by_document, chunks, segments
+from .text import by_document, chunks, ranges, segments
 
 #: Text aligned at once in a task.
 CHUNK_BYTES = 8_000_000
+#: Distinct segments that a tokenizer gets at once.
+ENCODED_AT_ONCE = 20_000
 #: Byte-level tokenizers write bytes without a printable sign as characters from 256 on, in order.
 _UNSEEN = [*range(33), *range(127, 161), 173]
 _BYTE_OF = {chr(256 + n): b for n, b in enumerate(_UNSEEN)} | {chr(b): b for b in range(256) if b not in _UNSEEN}
@@ -44,42 +46,87 @@ def piece_tokens(model) -> list[bytes]:
     ]
 
 
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Cut two id lists of one text into groups, wherever tokens of both end at the same byte."""
-    ends_a = {end: i for i, end in enumerate(accumulate(size_a[t] for t in a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(size_b[t] for t in b), 1)}
-    groups, i, j = [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        groups.append((a[i : ends_a[end]], b[j : ends_b[end]]))
-        i, j = ends_a[end], ends_b[end]
-    return groups
+class Vocabulary:
+    """The bytes of all ids in one array, to spell out many ids at once."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        return self.data[ranges(self.starts[ids], self.sizes[ids])]
+
+
+def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two token sequences of the same bytes end together: how many tokens of each lie in front."""
+    ends_a = {end: i for i, end in enumerate(np.cumsum(sizes_a).tolist(), 1)}
+    ends_b = {end: i for i, end in enumerate(np.cumsum(sizes_b).tolist(), 1)}
+    shared = sorted(ends_a.keys() & ends_b.keys())
+    cuts = ([ends[end] for end in shared] for ends in (ends_a, ends_b))
+    return tuple(np.array(own, np.int64) for own in cuts)
 
 
 class Segments:
-    """Aligned distinct text segments, each beginning with a space."""
+    """Aligns distinct text segments, each beginning with a space."""
 
     def __init__(self, tokenizer, model):
         self.tokenizer, self.model = tokenizer, model
-        self.bytes_a, self.bytes_b = byte_level_tokens(tokenizer), piece_tokens(model)
-        self.size_a, self.size_b = ([len(t) for t in own] for own in (self.bytes_a, self.bytes_b))
+        self.a, self.b = Vocabulary(byte_level_tokens(tokenizer)), Vocabulary(piece_tokens(model))
         self.space = [model.piece_to_id("▁")]
+        self.width = max(len(self.a.sizes), len(self.b.sizes))
+        self.names = [f"{i}{sign}" for sign in ",|;\n" for i in range(self.width)]
 
-    def __call__(self, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Per segment its groups as text; (n_a, n_b, n_groups, n_links, differs); and the links of all."""
+    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of all texts in one array and the number of ids of each, for both tokenizers."""
         plain = [t.decode() for t in texts]
-        encoded = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        ids_a = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
         # The model puts the first space in front by itself, but not before nothing.
-        pieces = self.model.encode([t[1:] for t in plain], num_threads=1)
-        names, counts, links = [], [], []
-        for text, own, b in zip(texts, encoded, pieces):
-            a, b = own.ids, b or self.space
-            differs = any(b"".join([of[t] for t in ids]) != text for ids, of in ((a, self.bytes_a), (b, self.bytes_b)))
-            groups = [] if differs else align(a, b, self.size_a, self.size_b)
-            own_links = [x << 32 | y for left, right in groups for x in left for y in right]
-            names.append(";".join([f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in groups]))
-            counts.append((len(a), len(b), len(groups), len(own_links), differs))
-            links += own_links
-        return names, np.array(counts, np.int64).reshape(-1, 5), np.array(links, np.int64)
+        ids_b = [own or self.space for own in self.model.encode([t[1:] for t in plain], num_threads=1)]
+        counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b)]
+        return [(np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum())), n) for ids, n in zip((ids_a, ids_b), counts)]
+
+    def __call__(self, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Per segment its groups as text; (n_a, n_b, n_groups, n_links, differs); and the links of all."""
+        names, counts, links = [], [np.zeros((0, 5), np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            for out, own in zip((names, counts, links), self.group(texts[at : at + ENCODED_AT_ONCE])):
+                out += own
+        return names, np.concatenate(counts), np.concatenate(links)
+
+    def group(self, texts: list[bytes]) -> tuple[list[str], list[np.ndarray], list[np.ndarray]]:
+        (a, n_a), (b, n_b) = self.encode(texts)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        differs = np.zeros(len(texts), bool)
+        for ids, n, of in ((a, n_a, self.a), (b, n_b, self.b)):
+            differs |= np.add.reduceat(of.sizes[ids], np.cumsum(n) - n) != sizes
+        if differs.any():  # these take part as empty, so that all others lie at the same bytes
+            use = ~differs
+            a, b = a[np.repeat(use, n_a)], b[np.repeat(use, n_b)]
+            n_a, n_b, sizes = n_a * use, n_b * use, sizes * use
+        raw = np.frombuffer(b"".join([t for t, size in zip(texts, sizes) if size]), np.uint8)
+        unlike = (self.a.spell(a) != raw) | (self.b.spell(b) != raw)
+        differs |= by_document(unlike, np.append(0, np.cumsum(sizes))) > 0
+
+        cuts_a, cuts_b = align(self.a.sizes[a], self.b.sizes[b])
+        size_a, size_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+        groups = np.searchsorted(cuts_a, np.append(0, np.cumsum(n_a)), side="right")  # those of each segment end here
+        n_links = size_a * size_b
+        left = np.repeat(a, np.repeat(size_b, size_a))
+        right = b[ranges(np.repeat(cuts_b - size_b, size_a), np.repeat(size_b, size_a))]
+
+        # Each group is written as its ids of both sides; the sign behind the last one ends the side.
+        total = np.cumsum(size_a + size_b)
+        text = np.empty(len(a) + len(b), np.int64)
+        text[ranges(total - size_a - size_b, size_a)] = a
+        text[ranges(total - size_b, size_b)] = b
+        text[total - size_b - 1] += self.width
+        text[total - 1] += 2 * self.width
+        last = groups[1:][n_a > 0] - 1
+        text[total[last] - 1] += self.width
+        written = iter("".join(map(self.names.__getitem__, text.tolist())).split("\n"))
+        names = [next(written) if n else "" for n in n_a.tolist()]
+        return names, [np.stack([n_a, n_b, np.diff(groups), by_document(n_links, groups), differs], 1)], [left << 32 | right]
 
 
 def align_tokens(df: DataFrame, definition: str, model: bytes, text: str = "text") -> DataFrame:
@@ -150,7 +197,7 @@ def align_tokens(df: DataFrame, definition: str, model: bytes, text: str = "text
         return compute
 
     fields = "n_a long, n_b long, n_groups long, groups string, links array<long>, chunk long"
-    return add_columns(df, fields, start, drop=[text])
+    return add_columns(df, fields, start, drop=[text], cut=(at, CHUNK_BYTES))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
