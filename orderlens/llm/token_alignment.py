@@ -8,7 +8,7 @@ other. Links are then counted over the documents of the whole corpus.
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 from itertools import chain
 
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .byte_bpe import SPLIT_PATTERN
 from .tasks import add_columns, keep
 from .text import by_document, chunks, ranges, segments
 
 #: Text aligned at once in a task.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Distinct segments that a tokenizer gets at once.
 ENCODED_AT_ONCE = 20_000
 #: Byte-level tokenizers write bytes without a printable sign as characters from 256 on, in order.
@@ -31,10 +32,15 @@ _UNSEEN = [*range(33), *range(127, 161), 173]
 _BYTE_OF = {chr(256 + n): b for n, b in enumerate(_UNSEEN)} | {chr(b): b for b in range(256) if b not in _UNSEEN}
 
 
-def byte_level_tokens(tokenizer) -> list[bytes]:
-    """The bytes of every id of a byte-level BPE tokenizer."""
-    names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-    return [bytes(_BYTE_OF[c] for c in name) if _BYTE_OF.keys() >= set(name) else name.encode() for name in names]
+def byte_level_tokens(definition: str) -> list[bytes]:
+    """The bytes of every id in a byte-level BPE tokenizer's JSON text; special tokens have none."""
+    read = json.loads(definition)
+    special = {token["content"] for token in read["added_tokens"]}
+    names = read["model"]["vocab"]
+    tokens = [b""] * (max(names.values()) + 1)
+    for name in names.keys() - special:
+        tokens[names[name]] = bytes(map(_BYTE_OF.__getitem__, name))
+    return tokens
 
 
 def piece_tokens(model) -> list[bytes]:
@@ -70,9 +76,15 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Segments:
     """Aligns distinct text segments, each beginning with a space."""
 
-    def __init__(self, tokenizer, model):
-        self.tokenizer, self.model = tokenizer, model
-        self.a, self.b = Vocabulary(byte_level_tokens(tokenizer)), Vocabulary(piece_tokens(model))
+    def __init__(self, definition: str, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
+
+        tokens = byte_level_tokens(definition)
+        ranks = {token: i for i, token in enumerate(tokens) if token}  # ids follow the order of merges
+        self.bpe = Encoding("segments", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.model = model = SentencePieceProcessor(model_proto=model)
+        self.a, self.b = Vocabulary(tokens), Vocabulary(piece_tokens(model))
         self.space = [model.piece_to_id("▁")]
         self.width = max(len(self.a.sizes), len(self.b.sizes))
         self.names = [f"{i}{sign}" for sign in ",|;\n" for i in range(self.width)]
@@ -80,7 +92,7 @@ class Segments:
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of all texts in one array and the number of ids of each, for both tokenizers."""
         plain = [t.decode() for t in texts]
-        ids_a = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        ids_a = list(map(self.bpe.encode_ordinary, plain))
         # The model puts the first space in front by itself, but not before nothing.
         ids_b = [own or self.space for own in self.model.encode([t[1:] for t in plain], num_threads=1)]
         counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b)]
@@ -132,7 +144,8 @@ class Segments:
 def align_tokens(df: DataFrame, definition: str, model: bytes, text: str = "text") -> DataFrame:
     """Replace column ``text`` by the alignment of both tokenizers' ids on each whole text.
 
-    ``definition`` is the JSON text of a byte-level BPE tokenizer, ``model`` a
+    ``definition`` is the JSON text of a byte-level BPE tokenizer that splits
+    texts by :data:`SPLIT_PATTERN` and numbers tokens as they are merged, ``model`` a
     SentencePiece BPE model that puts a space in front of a text; the first
     tokenizer gets this space too. New columns: ``n_a``, ``n_b``, ``n_groups``;
     ``groups``, as in ``a1,a2|b1;a3|b2,b3``; ``links``, the linked ids of every
@@ -149,14 +162,7 @@ def align_tokens(df: DataFrame, definition: str, model: bytes, text: str = "text
     at = df.columns.index(text)
 
     def start():
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        definition, model = shared.value
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        align_segments = Segments(tokenizer, SentencePieceProcessor(model_proto=model))
+        align_segments = Segments(*shared.value)
 
         def compute(batch: pa.RecordBatch):
             texts = batch.column(at).cast(pa.large_string()).fill_null("")
