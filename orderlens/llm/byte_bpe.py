@@ -9,6 +9,7 @@ their neighbours. Every word is thus encoded once, however often it occurs.
 from __future__ import annotations
 
 import base64
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -20,6 +21,15 @@ from .text import chunks, segments
 
 #: Contractions, then runs of letters, numbers or other signs with an optional space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Byte-level tokenizers write bytes without a printable sign as characters from 256 on, in order.
+_UNSEEN = [*range(33), *range(127, 161), 173]
+_BYTE_OF = {chr(256 + n): b for n, b in enumerate(_UNSEEN)} | {chr(b): b for b in range(256) if b not in _UNSEEN}
+
+
+def bytes_of(name: str) -> bytes:
+    """The bytes that a byte-level tokenizer's token stands for."""
+    return bytes(map(_BYTE_OF.__getitem__, name))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file: one base64 token and its id per line."""

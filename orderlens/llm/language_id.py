@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .piece_table import MOST_PIECES
 from .tasks import add_columns
 from .text import LOWER, by_document, chunks, split_words
 
+#: A task forgets its words beyond this number, which bounds its memory.
+MOST_WORDS = 600_000
+
 #: Labelled documents per language that the automata learn from, and characters of each.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 500
@@ -138,7 +140,7 @@ def identify(df: DataFrame, automata: dict[str, dict], text: str = "text") -> Da
 
         def numbers(words) -> np.ndarray:
             """Letters and phrases per language of each distinct word, computed once."""
-            if len(codes) > MOST_PIECES:
+            if len(codes) > MOST_WORDS:
                 codes.clear()
                 rows.clear()
             for word in words:

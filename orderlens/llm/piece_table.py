@@ -7,8 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-#: A task forgets its pieces beyond this number, which bounds its memory.
-MOST_PIECES = 600_000
+#: A task forgets its pieces when they take about this memory.
+MOST_BYTES = 64_000_000
+#: What a piece takes in the table besides its own bytes and ids.
+PIECE_BYTES = 170
 
 
 class PieceTable:
@@ -25,12 +27,13 @@ class PieceTable:
 
     def _clear(self) -> None:
         self._codes: dict[bytes, int] = {}
+        self._size = 0
         self._ids = np.zeros(0, np.int32)
         self._ends = np.zeros(1, np.int64)
 
     def expand(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of the pieces ``data[bounds[i]:bounds[i + 1]]``, and the number of ids of each."""
-        if len(self._codes) > MOST_PIECES:
+        if self._size > MOST_BYTES:
             self._clear()
         offsets = pa.py_buffer(np.ascontiguousarray(bounds, np.int64))
         buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(data))]
@@ -43,6 +46,7 @@ class PieceTable:
             codes.update(zip(new, range(len(codes), len(codes) + len(new))))
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+            self._size += sum(map(len, new)) + PIECE_BYTES * len(new) + 4 * len(ids)
         found = np.fromiter(map(codes.__getitem__, distinct), np.int64, len(distinct))
         found = found[column.indices.to_numpy()]
         starts = self._ends[found]

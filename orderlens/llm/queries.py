@@ -115,7 +115,12 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur more than once."""
     docs = _table(spark, path, "documents").select("doc_id", "text")
     return repeated_text.remove_repeats(docs, length=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .byte_bpe import SPLIT_PATTERN
+from .byte_bpe import SPLIT_PATTERN, bytes_of
 from .tasks import add_columns, keep
 from .text import by_document, chunks, ranges, segments
 
@@ -27,9 +27,6 @@ from .text import by_document, chunks, ranges, segments
 CHUNK_BYTES = 4_000_000
 #: Distinct segments that a tokenizer gets at once.
 ENCODED_AT_ONCE = 20_000
-#: Byte-level tokenizers write bytes without a printable sign as characters from 256 on, in order.
-_UNSEEN = [*range(33), *range(127, 161), 173]
-_BYTE_OF = {chr(256 + n): b for n, b in enumerate(_UNSEEN)} | {chr(b): b for b in range(256) if b not in _UNSEEN}
 
 
 def byte_level_tokens(definition: str) -> list[bytes]:
@@ -39,7 +36,7 @@ def byte_level_tokens(definition: str) -> list[bytes]:
     names = read["model"]["vocab"]
     tokens = [b""] * (max(names.values()) + 1)
     for name in names.keys() - special:
-        tokens[names[name]] = bytes(map(_BYTE_OF.__getitem__, name))
+        tokens[names[name]] = bytes_of(name)
     return tokens
 
 

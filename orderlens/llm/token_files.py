@@ -9,6 +9,7 @@ small Arrow file per shard says where each document lies.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 import uuid
@@ -21,7 +22,8 @@ from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from .piece_table import MOST_PIECES, PieceTable
+from .byte_bpe import bytes_of
+from .piece_table import PieceTable
 from .text import LOWER, NON_SPACE, chunks, segments
 
 SEQUENCE_LENGTH = 1024
@@ -41,40 +43,50 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
 _ALIKE = np.where(NON_SPACE, LOWER, 32).astype(np.uint8)
 #: A plain word of letters that no normalization but lower case changes, and marks behind it.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-#: Byte-level tokenizers write bytes without a printable sign as characters from 256 on, in order.
-_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+#: What a word's last token ends with. Plain words hold no such character.
+_END = "\0"
 
 
 class WordEncoder:
-    """Encodes distinct words with a byte-level tokenizer that lower-cases and drops white space."""
+    """Encodes distinct words with a byte-level tokenizer that lower-cases and drops white space.
+
+    Plain words go through the merges all at once, as one text in which each
+    word ends with a sign of its own; the tokenizer itself sees only the rest.
+    """
 
     def __init__(self, definition: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
-
-    def merge(self, word: str) -> tuple[int, ...]:
-        """The ids of a plain lower-case word or run of marks, by the tokenizer's merges alone."""
-        if word not in self.known:
-            signs = word.encode().decode("latin-1").translate(_SIGNS)
-            found = self.known[word] = tuple([t.id for t in self.tokenizer.model.tokenize(signs)])
-            return found
-        return self.known[word]
+        read = json.loads(definition)
+        suffix, names = read["model"]["end_of_word_suffix"], read["model"]["vocab"]
+        ranks, self.ends = {}, np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for name in names.keys() - {token["content"] for token in read["added_tokens"]}:
+            last = name.endswith(suffix) and name != suffix
+            ranks[bytes_of(name.removesuffix(suffix)) + _END.encode() if last else bytes_of(name)] = names[name]
+            self.ends[names[name]] = last
+        self.words = Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > MOST_PIECES:
-            self.known = {"": ()}
+        """The ids of all words in one array, and the number of ids of each."""
         texts = [w.strip().decode() for w in words]
-        plain = map(_PLAIN.fullmatch, texts)
-        ids = [self.merge(m[1].lower()) + self.merge(m[2]) if m else None for m in plain]
-        rest = [i for i, own in enumerate(ids) if own is None]
-        found = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
-        for i, own in zip(rest, found):
-            ids[i] = own.ids
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum())), counts
+        found = list(map(_PLAIN.fullmatch, texts))
+        plain = np.fromiter((m is not None for m in found), bool, len(found))
+        parts = [(m[1].lower(), m[2]) for m in found if m]
+        joined = "".join([f"{word}{_END}{marks}{_END}" if marks else word + _END for word, marks in parts])
+        ids = self.words.encode_to_numpy(joined, disallowed_special=()).astype(np.int64)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        last = np.cumsum(np.fromiter((2 if marks else 1 for _, marks in parts), np.int64, len(parts))) - 1
+        rest = [text for text, m in zip(texts, found) if not m]
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        counts = np.empty(len(words), np.int64)
+        counts[plain] = np.diff(ends[last], prepend=0)
+        counts[~plain] = np.fromiter(map(len, others), np.int64, len(others))
+        out, own = np.empty(counts.sum(), np.int64), np.repeat(plain, counts)
+        out[own], out[~own] = ids, np.fromiter(chain.from_iterable(others), np.int64)
+        return out, counts
 
 
 class ShardWriter:
