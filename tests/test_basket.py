@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
+from collections import Counter
 
 import pytest
 
-from orderlens.operators import basket
+from orderlens.operators import basket, itemsets
 
 # Made-up baskets, including empty ones and one repeated.
 BASKETS = [
@@ -40,6 +42,31 @@ def test_itemsets_match_brute_force(frame, min_support, max_len):
     assert got == _brute(BASKETS, min_support, max_len)
 
 
+def test_long_basket_of_frequent_items_and_small_tasks(spark):
+    """A made-up basket holds 25 frequent items; projections are also grown as tables when tasks are small."""
+    pick = random.Random(2)
+    names = [f"p{i:02}" for i in range(25)]
+    rows = [names] + [sorted(pick.sample(names, pick.randrange(1, 5))) for _ in range(400)] + [["p01", "p02", "p03", "p04"]] * 9
+    frame = spark.createDataFrame(list(enumerate(rows)), "order_id bigint, items array<string>").repartition(3)
+    expected = {s: n for s, n in _brute(rows, 0.01, 5).items() if len(s) > 1}
+    assert any(len(s) == 4 for s in expected) and not any(len(s) == 5 for s in expected)
+    counts = Counter(i for row in rows for i in row)
+    order = sorted(counts, key=lambda i: (-counts[i], i))
+    assert all(counts[i] >= itemsets.least_count(0.01, len(rows)) for i in names)
+    for task_items, max_len in [(10**6, None), (60, None), (60, 3), (1, 2)]:
+        found = itemsets.larger_sets(frame, order, itemsets.least_count(0.01, len(rows)), max_len, task_items).collect()
+        got = {tuple(r["items"]): r["freq"] for r in found}
+        assert len(got) == len(found)
+        assert got == {s: n for s, n in expected.items() if max_len is None or len(s) <= max_len}
+
+
+def test_least_count_meets_the_support():
+    for n in (1, 3, 7, 99, 1000, 130_001):
+        for support in (0.002, 0.01, 0.1, 1 / 3, 1.0):
+            least = itemsets.least_count(support, n)
+            assert least / n >= support and (least == 1 or (least - 1) / n < support)
+
+
 def test_rules_have_every_split(frame):
     sets = basket.frequent_itemsets(frame, 0.2, None)
     freq = {tuple(r["items"]): r["freq"] for r in sets.collect()}
