@@ -32,8 +32,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     df = REPORTS[args.report](spark, args.path)
     if args.out:
-        write_table(df, args.out)
-        print(f"wrote {args.report} to {args.out}")
+        print(f"wrote {args.report} to {write_table(df, args.out)}")
     else:
         df.show(args.show, truncate=False)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,6 +65,19 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def source_job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared root that job ``name`` keeps for the files at ``source``.
+
+    Every process gets the same folder, so a job resumes where another one
+    stopped. The folder is told by the oldest of the files: files that arrive
+    later leave it as it is, while a table written anew starts from nothing.
+    """
+    files = spark.read.format("binaryFile").load(source).select("modificationTime", "path")
+    oldest = files.orderBy("modificationTime", "path").first()
+    key = hashlib.sha256(f"{source} {oldest and tuple(oldest)}".encode()).hexdigest()
+    return f"{shared_root(spark)}/{name}-{key[:12]}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared checkpoint folder, cutting its lineage.
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import subprocess
+import sys
 import tempfile
 
 import pytest
 
 from orderlens.operators import shipments
-from orderlens.plans import reports
+from orderlens.plans import jobs, reports
 from orderlens.sources.tables import read_tables
-from orderlens.sources.writer import read_batches, write_batch
+from orderlens.sources.writer import read_batches, read_csv_export, write_batch
 from orderlens.streaming import jobs as streams
 
-from .compare import assert_same_rows
+from .compare import TABLES, assert_same_rows
 
 
 def _chunks(spark, table_path, parts):
@@ -87,19 +89,50 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
 
 
 def test_export_round_trip_and_replace(spark, sf0001):
-    from orderlens.plans import jobs
-
+    """Another process replaces the export; a folder with other files is refused."""
     out = os.path.join(tempfile.mkdtemp(prefix="orderlens-export-"), "wide")
-    back = jobs.export_wide_csv(spark, sf0001, out, times=2)
+    code = (
+        "from orderlens.session import build_session; from orderlens.sources.writer import export_csv;"
+        f"export_csv(build_session('local[1]').range(3), {out!r})"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=root)
+    assert read_csv_export(spark, out, spark.range(1).schema).count() == 3
     wide = reports.wide_table(spark, sf0001)
+    back = jobs.export_wide_csv(spark, sf0001, out)
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
-    with pytest.raises(Exception):
-        jobs.export_wide_csv(spark, sf0001, tempfile.mkdtemp(prefix="orderlens-existing-"))
 
+    foreign = tempfile.mkdtemp(prefix="orderlens-existing-")
+    spark.range(3).write.mode("append").csv(foreign)
+    with pytest.raises(FileExistsError):
+        jobs.export_wide_csv(spark, sf0001, foreign)
 
-def test_wide_table_job_registers_views_and_writes(spark, sf0001):
-    from orderlens.plans import jobs
 
+def test_scheduled_streams_resume(spark, sf0001):
+    """A table grows between two runs; the second one reads only what arrived."""
+    folder = tempfile.mkdtemp(prefix="orderlens-tables-")
+    for name in TABLES:
+        if name != "order_details":
+            os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+    files = _chunks(spark, f"{sf0001}/order_details.parquet", 3)
+    os.mkdir(f"{folder}/order_details.parquet")
+    _feed(files[:1], f"{folder}/order_details.parquet")
+    first = jobs.streaming_monthly_net_sales(spark, folder).agg({"lines": "sum"}).first()[0]
+    _feed(files[1:], f"{folder}/order_details.parquet")
+    assert_same_rows(jobs.streaming_monthly_net_sales(spark, folder), sf0001, "streaming_monthly_net_sales")
+    assert_same_rows(jobs.streaming_monthly_net_sales(spark, folder), sf0001, "streaming_monthly_net_sales")
+    assert 0 < first < spark.read.parquet(f"{sf0001}/order_details.parquet").count()
+
+
+def test_merged_orders_replace_the_old_ones(spark, sf0001):
+    """Also when the job runs again on the same feed."""
+    written = [jobs.apply_shipment_updates_run(spark, sf0001) for _ in range(2)]
+    assert written[0].inputFiles() != written[1].inputFiles()
+    assert os.path.dirname(os.path.dirname(written[0].inputFiles()[0])) == os.path.dirname(os.path.dirname(written[1].inputFiles()[0]))
+    assert written[0].exceptAll(written[1]).count() == 0 == written[1].exceptAll(written[0]).count()
+
+
+def test_wide_table_job_registers_views_and_writes(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="orderlens-wide-"), "wide")
     written = jobs.build_wide_table(spark, sf0001, out)
     assert len(written.columns) == 29
