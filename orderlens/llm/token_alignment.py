@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,6 +222,18 @@ def count_links(aligned: DataFrame) -> DataFrame:
     counts = asked.groupBy("link").agg(F.sum("n").alias("n")).select("link", "n", (F.col("n") == highest).alias("best"))
     answers = asked.select("chunk", "link").join(counts, "link")
 
+    # Ids of usual vocabularies fit into 32 bits together, which halves what is shuffled.
+    first, second = F.shiftright("link", 32), F.col("link").bitwiseAND(0xFFFFFFFF)
+    highest_ids = asked.agg(F.coalesce(F.max(first), F.lit(0)), F.coalesce(F.max(second), F.lit(0))).first()
+    width = highest_ids[1] + 1
+    kind = "int" if (highest_ids[0] + 1) * width < 1 << 31 else "long"
+
+    def short(link: Column) -> Column:
+        return (F.shiftright(link, 32) * width + link.bitwiseAND(0xFFFFFFFF)).cast(kind)
+
+    answers = answers.withColumn("link", short(F.col("link")))
+    aligned = aligned.withColumn("links", F.transform("links", short))
+
     new = ["n_links", "n_best", "count_sum"]
     rest = [f for f in aligned.schema if f.name not in ("links", "chunk", *new)]
     schema = T.StructType(rest + [T.StructField(name, T.LongType()) for name in new])
