@@ -5,7 +5,8 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from orderlens.plans import catalog
+from orderlens.operators import basket, profiling
+from orderlens.plans import catalog, reports
 
 from .compare import TABLES, duckdb_rows
 
@@ -48,18 +49,44 @@ def test_scorecard_medians_are_near_middle_ranks(spark, sf001):
 def test_describe_estimates_are_values_near_their_rank(spark, sf001):
     exact = {r["column_name"]: r for r in _exact(sf001, "describe_columns")}
     est = catalog.REPORTS["describe_columns_approx"](spark, sf001).collect()
+    wide = reports.wide_table(spark, sf001)
+    values = wide.select(*[profiling.as_double(wide, c) for c in exact]).toPandas()
+    assert {r["column_name"] for r in est} == set(exact)
     for r in est:
         e = exact[r["column_name"]]
         assert r["count"] == e["count"]
-        assert r["mean"] == pytest.approx(e["mean"])
-        assert e["min"] <= r["q25"] <= r["median"] <= r["q75"] <= e["max"]
+        for figure in ("mean", "std", "min", "max"):
+            assert r[figure] == pytest.approx(e[figure])
+        own = values[r["column_name"]].dropna().to_numpy()
+        for p, q in ((0.25, "q25"), (0.5, "median"), (0.75, "q75")):
+            assert (own == r[q]).any()
+            assert (own < r[q]).sum() - 0.01 * len(own) <= p * len(own) <= (own <= r[q]).sum() + 0.01 * len(own)
 
 
 def test_product_frequency_estimate_bounds(spark, sf001):
-    exact = {r["product_name"]: r["orders"] for r in catalog.REPORTS["product_frequency"](spark, sf001).collect()}
-    est = catalog.REPORTS["product_frequency_approx"](spark, sf001).collect()
-    n = catalog.REPORTS["baskets"](spark, sf001).count()
-    assert len(est) <= 120
-    for r in est:
-        if r["product_name"] in exact:
-            assert exact[r["product_name"]] <= r["orders_est"] <= exact[r["product_name"]] + 0.001 * n
+    items = reports.basket_items(spark, sf001)
+    exact = {r["product_name"]: r["orders"] for r in basket.product_frequency(items, None).collect()}
+    n = reports.baskets(spark, sf001).count()
+    _check_frequencies(basket.product_frequency_estimate(items).collect(), exact, n)
+
+
+def test_product_frequency_estimate_with_more_names_than_tracked(spark, monkeypatch):
+    """The names are made up for the test: few frequent ones among many rare ones."""
+    monkeypatch.setattr(basket, "TRACKED_NAMES", 16_000)
+    rows = spark.range(400_000).selectExpr(
+        "id AS order_id", "if(id % 3 = 0, concat('often ', id % 150), concat('once ', id)) AS product_name", "1L AS quantity"
+    )
+    exact = {r["product_name"]: r["orders"] for r in basket.product_frequency(rows, None).collect()}
+    found = basket.product_frequency_estimate(rows).collect()
+    assert {r["product_name"].split()[0] for r in found[:50]} == {"often"}
+    _check_frequencies(found, exact, 400_000)
+
+
+def _check_frequencies(found, exact, n_orders, n=120):
+    """No estimate is too low or more than a thousandth of all orders too high, and no clear winner is absent."""
+    names = {r["product_name"] for r in found}
+    assert len(names) == len(found) <= n
+    for r in found:
+        assert exact[r["product_name"]] <= r["orders_est"] <= exact[r["product_name"]] + 0.001 * n_orders
+    last = sorted(exact.values(), reverse=True)[: n + 1][n - 1]
+    assert {name for name, orders in exact.items() if orders > last + 0.001 * n_orders} <= names
