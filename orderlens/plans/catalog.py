@@ -78,6 +78,9 @@ REPORTS = {
     "top_rules": r.top_rules,
     "top_rules_text": r.top_rules_text,
     "market_basket_rules": r.market_basket_rules,
+    "cross_sell_recommendations": r.cross_sell_recommendations,
+    "replenishment_priorities": r.replenishment_priorities,
+    "order_line_audit": j.order_line_audit_run,
     "shipment_feed_latest": j.shipment_feed_latest,
     "apply_shipment_updates": j.apply_shipment_updates_run,
     "export_wide_csv": j.export_wide_csv_run,

@@ -20,6 +20,7 @@ from ..operators import (
     sales,
     segmentation,
 )
+from ..session import checkpoint
 from ..sources.tables import Tables, read_tables
 
 # Half year, category list and carriers of the dashboard's example filter.
@@ -378,3 +379,17 @@ def top_rules_text(spark: SparkSession, path: str) -> DataFrame:
 
 def market_basket_rules(spark: SparkSession, path: str) -> DataFrame:
     return basket.association_rules(frequent_itemsets_uncapped(spark, path), 1.0)
+
+
+def cross_sell_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """Suggestions for every order from the notebook's rules."""
+    sets = checkpoint(basket.baskets(basket.basket_items(wide_lines(read_tables(spark, path)))))
+    rules = basket.association_rules(basket.frequent_itemsets(sets, NOTEBOOK_SUPPORT, None), 1.0)
+    return basket.cross_sell(sets, checkpoint(rules))
+
+
+# Stock ---------------------------------------------------------------------
+
+
+def replenishment_priorities(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.replenishment_priorities(read_tables(spark, path))

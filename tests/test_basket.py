@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from orderlens.operators import basket, itemsets
+from orderlens.plans import reports
 
 # Made-up baskets, including empty ones and one repeated.
 BASKETS = [
@@ -95,3 +96,21 @@ def test_top_n_cut_keeps_empty_baskets(spark):
     assert got == {1: ["Cola"], 2: ["Cola"], 3: []}
     matrix = {r["order_id"]: r["quantities"] for r in basket.basket_matrix(items, names).collect()}
     assert matrix == {1: {"Cola": 1}, 2: {"Cola": 3}, 3: {"Cola": 0}}
+
+
+def test_cross_sell_matches_every_rule_with_every_basket(frame):
+    rules = basket.association_rules(basket.frequent_itemsets(frame, 0.1, None), 0.5)
+    expected = {}
+    for r in rules.collect():
+        for i, items in enumerate(BASKETS):
+            if len(r["consequents"]) == 1 and set(r["antecedents"]) <= set(items) and r["consequents"][0] not in items:
+                key = (i, r["consequents"][0])
+                expected[key] = max(expected.get(key, 0), r["lift"])
+    found = basket.cross_sell(frame, rules).collect()
+    assert len(found) == len(expected) > 5
+    assert {(r["order_id"], r["product_name"]): r["lift"] for r in found} == expected
+
+
+def test_cross_sell_of_a_whole_table(spark, sf0001):
+    found = reports.cross_sell_recommendations(spark, sf0001)
+    assert found.columns == ["order_id", "product_name", "lift"] and found.count() == found.dropDuplicates(["order_id", "product_name"]).count() > 0
