@@ -53,26 +53,29 @@ def sales_totals(wide: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(df: DataFrame, measures: Sequence[str] = ("net_sales",)) -> DataFrame:
+def monthly_trend(df: DataFrame, measures: Sequence[str] = ("net_sales",), by: Sequence[str] = ()) -> DataFrame:
     """Monthly sums of ``measures`` labelled by month end, empty months as 0.
 
+    With ``by``, each group of these columns has its own first and last month.
+
     The data is grouped by month once; the month spine runs from the first
     to the last month found and is built from the grouped rows, which are
     one per month.
     """
-    require_columns(df, ["order_date", *measures], "monthly_trend input")
+    require_columns(df, ["order_date", *measures, *by], "monthly_trend input")
     dated = df.where(F.col("order_date").isNotNull())
-    monthly = dated.groupBy(F.trunc(F.to_date("order_date"), "month").alias("month")).agg(
+    monthly = dated.groupBy(*by, F.trunc(F.to_date("order_date"), "month").alias("month")).agg(
         *[F.sum(m).alias(m) for m in measures]
     )
-    spine = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month")
+    spine = monthly.groupBy(*by).agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
+        *by, F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month")
     )
-    out = spine.join(monthly, "month", "left").select(
+    out = spine.join(monthly, [*by, "month"], "left").select(
+        *by,
         F.last_day("month").alias("month_end"),
         *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in measures],
     )
-    return out.orderBy("month_end")
+    return out.orderBy(*by, "month_end")
 
 
 def _top(df: DataFrame, key: str, measure: str, n: int | None) -> DataFrame:

@@ -80,6 +80,8 @@ REPORTS = {
     "market_basket_rules": r.market_basket_rules,
     "cross_sell_recommendations": r.cross_sell_recommendations,
     "replenishment_priorities": r.replenishment_priorities,
+    "monthly_trend_by_category": r.monthly_trend_by_category,
+    "late_rate_by_destination": r.late_rate_by_destination,
     "order_line_audit": j.order_line_audit_run,
     "shipment_feed_latest": j.shipment_feed_latest,
     "apply_shipment_updates": j.apply_shipment_updates_run,

@@ -393,3 +393,14 @@ def cross_sell_recommendations(spark: SparkSession, path: str) -> DataFrame:
 
 def replenishment_priorities(spark: SparkSession, path: str) -> DataFrame:
     return inventory.replenishment_priorities(read_tables(spark, path))
+
+
+# Splits of the headline reports ----------------------------------------------
+
+
+def monthly_trend_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return sales.monthly_trend(filtered_lines(read_tables(spark, path)), by=["category_name"])
+
+
+def late_rate_by_destination(spark: SparkSession, path: str) -> DataFrame:
+    return logistics.late_rate_by_destination(wide_lines(read_tables(spark, path)))
