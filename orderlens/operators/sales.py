@@ -213,3 +213,30 @@ def worst_loss_lines(wide: DataFrame, n: int = 10) -> DataFrame:
         .limit(n)
     )
 
+
+
+def discount_ceilings(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product: the discount at which a sale at list price makes no profit, and what higher ones have cost.
+
+    ``lines`` are sales lines. Whether a discount is above the ceiling is
+    decided on exact decimals.
+    """
+    price, cost = F.col("unit_price"), F.col("unit_cost")
+    margin = F.when((price > 0) & cost.isNotNull(), F.greatest(price - cost, F.lit(0)))
+    listed = products.select("product_id", "product_name", price.alias("list_price"), margin.alias("margin"))
+    listed = listed.withColumn("discount_ceiling", F.col("margin").cast("double") / F.col("list_price").cast("double"))
+    above = (
+        lines.select("product_id", "gross_sales", "discount")
+        .join(listed.drop("product_name"), "product_id")
+        .where(F.col("discount") * F.col("list_price") > F.col("margin"))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("lines_above"),
+            F.sum(F.col("gross_sales").cast("double") * (F.col("discount") - F.col("discount_ceiling"))).alias("excess"),
+        )
+    )
+    return listed.join(above, "product_id", "left").select(
+        "product_id", "product_name", "discount_ceiling",
+        F.coalesce("lines_above", F.lit(0)).cast("bigint").alias("lines_above"),
+        F.coalesce("excess", F.lit(0.0)).alias("excess_discount"),
+    )

@@ -82,6 +82,8 @@ REPORTS = {
     "replenishment_priorities": r.replenishment_priorities,
     "monthly_trend_by_category": r.monthly_trend_by_category,
     "late_rate_by_destination": r.late_rate_by_destination,
+    "customer_inactivity": r.customer_inactivity,
+    "discount_ceilings": r.discount_ceilings,
     "order_line_audit": j.order_line_audit_run,
     "shipment_feed_latest": j.shipment_feed_latest,
     "apply_shipment_updates": j.apply_shipment_updates_run,

@@ -404,3 +404,15 @@ def monthly_trend_by_category(spark: SparkSession, path: str) -> DataFrame:
 
 def late_rate_by_destination(spark: SparkSession, path: str) -> DataFrame:
     return logistics.late_rate_by_destination(wide_lines(read_tables(spark, path)))
+
+
+# Customers to win back, and discounts ------------------------------------------
+
+
+def customer_inactivity(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.customer_inactivity(clean_lines(read_tables(spark, path)))
+
+
+def discount_ceilings(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return sales.discount_ceilings(t.products, model.sales_lines(t))
