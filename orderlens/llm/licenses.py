@@ -139,18 +139,23 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
             words = raw.translate(to_words).split()
             joined = f" {b' '.join(words).decode('latin-1')} "
             places, base, labels, bound = [], set(), set(), []
+            tagged, last, spaces = False, 0, 0  # how many spaces there are before character ``last``
             for end, phrase in find(joined):
                 if phrase in BASE_PHRASES:
-                    places.append(joined.count(" ", 0, end - len(phrase)) - 1)
+                    begin = end - len(phrase)
+                    between = joined.count(" ", min(last, begin), max(last, begin))
+                    last, spaces = begin, spaces + (between if begin >= last else -between)
+                    places.append(spaces - 1)
                     base.add(BASE_PHRASES[phrase])
                 elif phrase == TAG:
-                    for expression in _EXPRESSION.findall(raw.decode()):
-                        names, value = evaluate(expression)
-                        labels |= names
-                        bound.append(value)
+                    tagged = True
                 else:
                     labels.add(NOTICES[phrase])
                     bound.append(restriction(NOTICES[phrase]))
+            for expression in set(_EXPRESSION.findall(raw.decode())) if tagged else ():
+                names, value = evaluate(expression)
+                labels |= names
+                bound.append(value)
             score = max([*bound, *map(restriction, base)], default=0.0)
             spans = (min(places), max(places)) if places else (None, None)
             return len(words), len(places), *spans, ",".join(sorted(base)), ",".join(sorted(base | labels)), score
