@@ -1,12 +1,14 @@
 """An n-gram language model of a corpus as a trie on disk.
 
 Every word is counted after the word before it and after the two words before
-it, over the whole corpus. These contexts are written as shards by hash. A
-shard holds its contexts as an Elias-Fano sequence, and all of their
-successors as a second one, each relative to its context; counts are exact,
-probabilities are quantised to a byte. Tasks map the shards into memory and
-look up only what their texts need. What was never seen after two words backs
-off to one, and then to the single words' probabilities.
+it, over the whole corpus. Each level of the trie is written as shards. A shard
+holds its contexts as an Elias-Fano sequence, and all of their successors as a
+second one, each relative to its context; counts are exact, probabilities are
+quantised to a byte. The place of a pair of words in the first level stands for
+it as a context in the second, and a word is numbered there among the
+successors of the word in front, so that both stay small. Tasks map the shards
+into memory and look up only what their texts need. What was never seen after
+two words backs off to one, and then to the single words' probabilities.
 """
 
 from __future__ import annotations
@@ -16,19 +18,21 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from .elias_fano import EliasFano
 from .tasks import add_columns
-from .text import LOWER, NON_SPACE, by_document, chunks, hash_words, mix, split_words
+from .text import LOWER, NON_SPACE, by_document, chunks, hash_words, split_words
 from .token_files import open_folder
 
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
+#: The bits of a word's hash that tell it from other successors of a context.
+LOW = np.uint64(0xFFFFFFFF)
 #: Taken from each count of a successor and given to unseen ones.
 DISCOUNT = 0.5
-#: Most words in a context.
-CONTEXT_WORDS = 2
+#: Stands for a pair of words, or a successor's number, that the model lacks.
+UNSEEN = np.uint64(2**64 - 1)
 #: Probabilities are kept as steps of this size in log10, from 1 down to 10**-8.
 STEP = 8 / 254
 
@@ -42,22 +46,52 @@ def quantise(p: np.ndarray) -> np.ndarray:
 _VALUES = np.append(10 ** (-STEP * np.arange(255)), 0.0)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Token hashes of texts with their ends, the contexts of one and two tokens, and each text's first token."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token hashes of texts with their ends, the token before each, and each text's first token."""
     words = split_words(LOWER[data], offsets, NON_SPACE)
     found = np.insert(hash_words(words), words.first[1:], END)
-    first = words.first + np.arange(len(words.first))
-    before = np.insert(found[:-1], 0, END)
-    earlier = np.insert(before[:-1], 0, END)
-    earlier[first[:-1]] = END  # not the last word of the text in front
-    return found, [before, mix(earlier * np.uint64(3) + before)], first
+    return found, np.insert(found[:-1], 0, END), words.first + np.arange(len(words.first))
+
+
+def two_words(pair: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The context of two tokens in front of each token, from each token's pair; 0 at the start of a text."""
+    context = np.insert(pair[:-1], 0, 0)
+    context[first[:-1]] = 0
+    return context
+
+
+def _width(n_shards: int) -> int:
+    """How many contexts fall into the range of one shard."""
+    return (2**64 - 1) // n_shards
+
+
+def _edges(context: np.ndarray, n_shards: int) -> np.ndarray:
+    """Where the range of each shard begins and ends in sorted contexts."""
+    starts = np.arange(n_shards, dtype=np.uint64) * np.uint64(_width(n_shards))
+    return np.append(np.searchsorted(context, starts), len(context))
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: small numbers compress well in this order."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    columns = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind).ravel()
 
 
 def _pack(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> tuple[bytes, ...]:
-    """Successors sorted by context, with each context given once."""
+    """Successors sorted by context, with the distance between contexts given once for each."""
     first = np.flatnonzero(np.diff(context, prepend=~context[:1]))
-    runs = np.diff(first, append=len(context)).astype(np.uint32)
-    return context[first].tobytes(), runs.tobytes(), successor.tobytes(), counts.astype(np.uint32).tobytes()
+    runs = np.diff(first, append=len(context))
+    steps = np.diff(context[first], prepend=np.uint64(0))
+    return _planes(steps), *(_planes(x.astype(np.uint32)) for x in (runs, successor, counts))
+
+
+def _unpack(steps: bytes, runs: bytes, successor: bytes, counts: bytes) -> tuple[np.ndarray, ...]:
+    context = np.repeat(np.cumsum(_numbers(steps, np.uint64), dtype=np.uint64), _numbers(runs, np.uint32))
+    return context, _numbers(successor, np.uint32), _numbers(counts, np.uint32)
 
 
 def _merge(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -69,7 +103,7 @@ def _merge(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> tu
     inner = np.argsort(key)
     key, counts = key[inner], counts[order[inner]]
     first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-    successor = key[first] & np.uint64(0xFFFFFFFF)
+    successor = key[first] & LOW
     return context[first], successor, np.add.reduceat(counts, first) if len(first) else counts
 
 
@@ -78,12 +112,14 @@ def _arrays(sequence: EliasFano) -> list[np.ndarray]:
 
 
 class Shard:
-    """The contexts of one length in one range of hashes, with their successors."""
+    """The contexts of one length in one range, with their successors."""
+
+    KINDS = [np.int64, np.uint64, np.uint64, np.int64] * 2 + [np.uint64, np.int64, np.int64, np.uint8, np.uint8]
 
     def __init__(self, arrays: list[np.ndarray]):
         self.contexts = EliasFano(*map(int, arrays[0]), *arrays[1:4])
         self.successors = EliasFano(*map(int, arrays[4]), *arrays[5:8])
-        self.counts, self.left, self.shares = arrays[8:]
+        self.bits, self.counts, self.starts, self.left, self.shares = arrays[8:]
 
     @staticmethod
     def build(context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -92,45 +128,110 @@ class Shard:
         total = np.add.reduceat(counts, first)
         number = np.repeat(np.arange(len(first)), np.diff(first, append=len(context)))
         share = (counts - DISCOUNT) / total[number]
-        key = (number.astype(np.uint64) << np.uint64(32)) | successor
+        bits = np.array([int(successor.max()).bit_length()], np.uint64)
         left = quantise(1 - np.bincount(number, share, len(first)))
-        contexts, successors = EliasFano.build(context[first]), EliasFano.build(key)
-        return [*_arrays(contexts), *_arrays(successors), total, left, quantise(share)]
+        contexts, successors = EliasFano.build(context[first]), EliasFano.build(number.astype(np.uint64) << bits | successor)
+        return [*_arrays(contexts), *_arrays(successors), bits, total, first, left, quantise(share)]
 
     @classmethod
     def read(cls, files, path: str) -> Shard:
         source = pa.memory_map(path) if files.type_name == "local" else files.open_input_file(path)
         row = pa.ipc.open_file(source).get_batch(0)
-        kinds = [np.int64, np.uint64, np.uint64, np.int64] * 2 + [np.int64, np.uint8, np.uint8]
-        return cls([np.frombuffer(column[0].as_buffer(), kind) for column, kind in zip(row.columns, kinds)])
+        return cls([np.frombuffer(column[0].as_buffer(), kind) for column, kind in zip(row.columns, cls.KINDS)])
+
+    def find(self, number: np.ndarray, successor: np.ndarray) -> np.ndarray:
+        """The place of each successor of the context with this number, or -1."""
+        place = self.successors.find(number.astype(np.uint64) << self.bits | successor)
+        return np.where(successor >> self.bits > 0, -1, place)
+
+
+def _path(root: str, words: int, shard: int) -> str:
+    return posixpath.join(root, f"after-{words}-{shard:06d}.arrow")
+
+
+class Level:
+    """All shards of the contexts of one or two words, opened for look-ups."""
+
+    def __init__(self, folder: str, words: int, n_shards: int):
+        files, root = open_folder(folder)
+        paths = [_path(root, words, k) for k in range(n_shards)]
+        there = [info.is_file for info in files.get_file_info(paths)]
+        self.shards = [Shard.read(files, path) if known else None for path, known in zip(paths, there)]
+        self.words = words
+
+    def look_up(self, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each pair: the context's free share and the successor's share.
+
+        After one word also the context's count, the pair as a context of two
+        words, and the successor's number among those of its context.
+        """
+        n, n_shards = len(context), len(self.shards)
+        order = np.argsort(context)
+        context, successor = context[order], successor[order]
+        left, share, counts = np.ones(n), np.zeros(n), np.zeros(n, np.int64)
+        pair, rank = np.full(n, UNSEEN), np.full(n, UNSEEN)
+        edges = _edges(context, n_shards)
+        for k, (shard, a, b) in enumerate(zip(self.shards, edges[:-1], edges[1:])):
+            if shard is None or a == b:
+                continue
+            first = np.flatnonzero(np.diff(context[a:b], prepend=~context[a : a + 1]))
+            number = shard.contexts.find(context[a:b][first] - np.uint64(k * _width(n_shards)))
+            number = np.repeat(number, np.diff(first, append=b - a))
+            known = a + np.flatnonzero(number >= 0)
+            number = number[number >= 0]
+            left[known] = _VALUES[shard.left[number]]
+            if self.words == 1:
+                counts[known] = shard.counts[number]
+            place = shard.find(number, successor[known])
+            known, number, place = known[place >= 0], number[place >= 0], place[place >= 0]
+            share[known] = _VALUES[shard.shares[place]]
+            if self.words == 1:
+                rank[known] = place - shard.starts[number]
+                # Neighbours go to different shards of the next level, so frequent words are spread over all.
+                row, column = (x.astype(np.uint64) for x in np.divmod(place, n_shards))
+                pair[known] = column * np.uint64(_width(n_shards)) + row * np.uint64(n_shards) + np.uint64(k + 1)
+        back = np.empty_like(order)
+        back[order] = np.arange(n)
+        found = (left, share, counts, pair, rank) if self.words == 1 else (left, share)
+        return tuple(x[back] for x in found)
 
 
 def train(df: DataFrame, folder: str, text: str = "text") -> tuple[int, int, int]:
     """Count all whole texts and write the model; returns (shards, tokens, distinct tokens).
 
-    Each task first counts within a few megabytes of text, so that frequent
-    words take one entry from each. Null texts count as empty ones: an end.
+    The texts are read once for each level. Each task first counts within a few
+    megabytes of text, so that frequent words take one entry from each. Null
+    texts count as empty ones: an end.
     """
-    spark = df.sparkSession
-    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files, root = open_folder(folder)
+    files.create_dir(root, recursive=True)
+    rows = _train_level(df.select(text), folder, 1, n_shards)
+    _train_level(df.select(text), folder, 2, n_shards)
+    return n_shards, sum(r["tokens"] for r in rows), sum(r["words"] for r in rows)
+
+
+def _train_level(texts: DataFrame, folder: str, words: int, n_shards: int) -> list[Row]:
+    """Write the successors of all contexts of one length; after two words, those of one must be there."""
 
     def count(batches):
+        single = Level(folder, 1, n_shards) if words == 2 else None
         for batch in batches:
             for _, data, offsets in chunks(batch.column(0), 16_000_000):
-                found, contexts, _ = tokens(data, offsets)
-                low = found & np.uint64(0xFFFFFFFF)
-                for level, before in enumerate(contexts):
-                    context, successor, counts = _merge(before, low, np.ones(len(found), np.int64))
-                    # A shard is a range of hashes, so its contexts stay sorted.
-                    shard = ((context >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
-                    edges = np.searchsorted(shard, np.arange(n_shards + 1))
-                    rows = [
-                        (level * n_shards + k, *_pack(context[a:b], successor[a:b].astype(np.uint32), counts[a:b]))
-                        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
-                        if b > a
-                    ]
-                    names = ["shard", "contexts", "runs", "successors", "counts"]
-                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+                found, context, first = tokens(data, offsets)
+                successor = found & LOW
+                if single:
+                    *_, pair, successor = single.look_up(context, successor)
+                    context = two_words(pair, first)
+                context, successor, counts = _merge(context, successor, np.ones(len(found), np.int64))
+                edges = _edges(context, n_shards)
+                rows = [
+                    (k, *_pack(context[a:b] - np.uint64(k * _width(n_shards)), successor[a:b], counts[a:b]))
+                    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
+                    if b > a
+                ]
+                names = ["shard", "contexts", "runs", "successors", "counts"]
+                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
 
     def write(batches):
         files, root = open_folder(folder)
@@ -140,37 +241,31 @@ def train(df: DataFrame, folder: str, text: str = "text") -> tuple[int, int, int
             context, successor, counts = (np.concatenate(x) for x in zip(*parts))
             context, successor, counts = _merge(context, successor.astype(np.uint64), counts.astype(np.int64))
             built = Shard.build(context, successor, counts)
-            single = shard < n_shards
-            if not single:
-                built[8] = built[8][:0]  # only the totals of single words are asked for
+            if words == 2:
+                built[9] = built[10] = built[9][:0]  # only asked for after one word
             arrays = [pa.array([a.tobytes()], pa.large_binary()) for a in built]
-            path = posixpath.join(root, f"shard-{shard:06d}.arrow")
+            path = _path(root, words, shard)
             part = f"{path}.{uuid.uuid4().hex}"
             row = pa.RecordBatch.from_arrays(arrays, [str(i) for i in range(len(arrays))])
             with files.open_output_stream(part) as sink, pa.ipc.new_file(sink, row.schema) as out:
                 out.write_batch(row)
             files.move(part, path)
-            n_tokens, n_words = (int(counts.sum()), len(np.unique(context))) if single else (0, 0)
-            return pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [n_tokens], "words": [n_words]})
+            sums = {"tokens": [int(counts.sum())], "words": [len(np.unique(context))]}
+            return pa.RecordBatch.from_pydict({"shard": [shard]} | sums)
 
         for batch in batches:
-            for at, contexts, runs, successors, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for at, *packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if parts and at != shard:
                     yield close()
                     parts = []
                 shard = at
-                context = np.repeat(np.frombuffer(contexts, np.uint64), np.frombuffer(runs, np.uint32))
-                parts.append((context, np.frombuffer(successors, np.uint32), np.frombuffer(counts, np.uint32)))
+                parts.append(_unpack(*packed))
         if parts:
             yield close()
 
-    files, root = open_folder(folder)
-    files.create_dir(root, recursive=True)
     fields = "shard long, contexts binary, runs binary, successors binary, counts binary"
-    counted = df.select(text).mapInArrow(count, fields)
-    placed = counted.repartition(CONTEXT_WORDS * n_shards, "shard").sortWithinPartitions("shard")
-    rows = placed.mapInArrow(write, "shard long, tokens long, words long").collect()  # one per shard
-    return n_shards, sum(r["tokens"] for r in rows), sum(r["words"] for r in rows)
+    placed = texts.mapInArrow(count, fields).repartition(n_shards, "shard").sortWithinPartitions("shard")
+    return placed.mapInArrow(write, "shard long, tokens long, words long").collect()  # one per shard
 
 
 def score(df: DataFrame, folder: str, model: tuple[int, int, int], text: str = "text") -> DataFrame:
@@ -187,47 +282,20 @@ def score(df: DataFrame, folder: str, model: tuple[int, int, int], text: str = "
     n_shards, n_tokens, n_words = model
 
     def start():
-        files, root = open_folder(folder)
-        paths = [posixpath.join(root, f"shard-{k:06d}.arrow") for k in range(CONTEXT_WORDS * n_shards)]
-        there = [info.is_file for info in files.get_file_info(paths)]
-        shards = [Shard.read(files, path) if known else None for path, known in zip(paths, there)]
-
-        def look_up(level: int, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, ...]:
-            """For each pair: the context's count if it is a single word, its free share, and the successor's share."""
-            order = np.argsort(context)
-            context, successor = context[order], successor[order]
-            counts, left, share = np.zeros(len(context), np.int64), np.ones(len(context)), np.zeros(len(context))
-            place = ((context >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
-            edges = np.searchsorted(place, np.arange(n_shards + 1))
-            for shard, a, b in zip(shards[level * n_shards :], edges[:-1], edges[1:]):
-                if shard is None or a == b:
-                    continue
-                first = np.flatnonzero(np.diff(context[a:b], prepend=~context[a : a + 1]))
-                number = shard.contexts.find(context[a:b][first])
-                number = np.repeat(number, np.diff(first, append=b - a))
-                known = np.flatnonzero(number >= 0)
-                number = number[known]
-                if level == 0:
-                    counts[a + known] = shard.counts[number]
-                left[a + known] = _VALUES[shard.left[number]]
-                found = shard.successors.find((number.astype(np.uint64) << np.uint64(32)) | successor[a + known])
-                share[a + known[found >= 0]] = _VALUES[shard.shares[found[found >= 0]]]
-            back = np.empty_like(order)
-            back[order] = np.arange(len(order))
-            return counts[back], left[back], share[back]
+        single, double = (Level(folder, words, n_shards) for words in (1, 2))
 
         def compute(batch: pa.RecordBatch):
             columns = []
             for _, data, offsets in chunks(batch.column(at)):
-                found, contexts, first = tokens(data, offsets)
-                low = found & np.uint64(0xFFFFFFFF)
-                (counts, left, share), (_, left_2, share_2) = (look_up(k, c, low) for k, c in enumerate(contexts))
+                found, before, first = tokens(data, offsets)
+                left, share, counts, pair, rank = single.look_up(before, found & LOW)
+                left_2, share_2 = double.look_up(two_words(pair, first), rank)
                 # Every token is the context of the next, and an end that of its text's first.
                 own = np.append(counts[1:], 0)
                 own[first[1:] - 1] = counts[first[:-1]]
-                single = (own + 0.5) / (n_tokens + 0.5 * (n_words + 1))
-                chance = share_2 + left_2 * (share + left * single)
-                logs = [np.log10(single), np.log10(chance + 1e-30)]
+                alone = (own + 0.5) / (n_tokens + 0.5 * (n_words + 1))
+                chance = share_2 + left_2 * (share + left * alone)
+                logs = [np.log10(alone), np.log10(chance + 1e-30)]
                 sums = [np.add.reduceat(x, first[:-1]) for x in logs]
                 columns.append((np.diff(first), by_document(own > 0, first), *sums))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
