@@ -29,6 +29,8 @@ from .token_files import open_folder
 END = np.uint64(0x1F83D9ABFB41BD6B)
 #: The bits of a word's hash that tell it from other successors of a context.
 LOW = np.uint64(0xFFFFFFFF)
+#: A task counts within about this many bytes of text before the shuffle.
+COUNTED_BYTES = 12_000_000
 #: Taken from each count of a successor and given to unseen ones.
 DISCOUNT = 0.5
 #: Stands for a pair of words, or a successor's number, that the model lacks.
@@ -216,22 +218,36 @@ def _train_level(texts: DataFrame, folder: str, words: int, n_shards: int) -> li
 
     def count(batches):
         single = Level(folder, 1, n_shards) if words == 2 else None
+
+        def pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found, context, first = tokens(data, offsets)
+            if single is None:
+                return context, found & LOW
+            *_, pair, rank = single.look_up(context, found & LOW)
+            return two_words(pair, first), rank
+
+        def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            context, successor = (np.concatenate(x) for x in zip(*parts))
+            parts.clear()
+            context, successor, counts = _merge(context, successor, np.ones(len(context), np.int64))
+            edges = _edges(context, n_shards)
+            rows = [
+                (k, *_pack(context[a:b] - np.uint64(k * _width(n_shards)), successor[a:b], counts[a:b]))
+                for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
+                if b > a
+            ]
+            return pa.RecordBatch.from_pydict(dict(zip(["shard", "contexts", "runs", "successors", "counts"], zip(*rows))))
+
+        parts, size = [], 0
         for batch in batches:
-            for _, data, offsets in chunks(batch.column(0), 16_000_000):
-                found, context, first = tokens(data, offsets)
-                successor = found & LOW
-                if single:
-                    *_, pair, successor = single.look_up(context, successor)
-                    context = two_words(pair, first)
-                context, successor, counts = _merge(context, successor, np.ones(len(found), np.int64))
-                edges = _edges(context, n_shards)
-                rows = [
-                    (k, *_pack(context[a:b] - np.uint64(k * _width(n_shards)), successor[a:b], counts[a:b]))
-                    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
-                    if b > a
-                ]
-                names = ["shard", "contexts", "runs", "successors", "counts"]
-                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+            for _, data, offsets in chunks(batch.column(0)):
+                parts.append(pairs(data, offsets))
+                size += len(data)
+                if size > COUNTED_BYTES:
+                    yield packed(parts)
+                    size = 0
+        if parts:
+            yield packed(parts)
 
     def write(batches):
         files, root = open_folder(folder)
