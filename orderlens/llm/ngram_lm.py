@@ -19,6 +19,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from .elias_fano import EliasFano
 from .tasks import add_columns
@@ -250,37 +251,32 @@ def _train_level(texts: DataFrame, folder: str, words: int, n_shards: int) -> li
             yield packed(parts)
 
     def write(batches):
-        files, root = open_folder(folder)
-        shard, parts = None, []
-
-        def close():
-            context, successor, counts = (np.concatenate(x) for x in zip(*parts))
-            context, successor, counts = _merge(context, successor.astype(np.uint64), counts.astype(np.int64))
-            built = Shard.build(context, successor, counts)
-            if words == 2:
-                built[9] = built[10] = built[9][:0]  # only asked for after one word
-            arrays = [pa.array([a.tobytes()], pa.large_binary()) for a in built]
-            path = _path(root, words, shard)
-            part = f"{path}.{uuid.uuid4().hex}"
-            row = pa.RecordBatch.from_arrays(arrays, [str(i) for i in range(len(arrays))])
-            with files.open_output_stream(part) as sink, pa.ipc.new_file(sink, row.schema) as out:
-                out.write_batch(row)
-            files.move(part, path)
-            sums = {"tokens": [int(counts.sum())], "words": [len(np.unique(context))]}
-            return pa.RecordBatch.from_pydict({"shard": [shard]} | sums)
-
-        for batch in batches:
-            for at, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if parts and at != shard:
-                    yield close()
-                    parts = []
-                shard = at
+        parts = []
+        for batch in batches:  # of one shard, as each has a partition of its own
+            for row in range(batch.num_rows):
+                shard, *packed = (column[row].as_py() for column in batch.columns)
                 parts.append(_unpack(*packed))
-        if parts:
-            yield close()
+        if not parts:
+            return
+        context, successor, counts = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
+        context, successor, counts = _merge(context, successor.astype(np.uint64), counts.astype(np.int64))
+        built = Shard.build(context, successor, counts)
+        if words == 2:
+            built[9] = built[10] = built[9][:0]  # only asked for after one word
+        arrays = [pa.array([a.tobytes()], pa.large_binary()) for a in built]
+        files, root = open_folder(folder)
+        path = _path(root, words, shard)
+        part = f"{path}.{uuid.uuid4().hex}"
+        row = pa.RecordBatch.from_arrays(arrays, [str(i) for i in range(len(arrays))])
+        with files.open_output_stream(part) as sink, pa.ipc.new_file(sink, row.schema) as out:
+            out.write_batch(row)
+        files.move(part, path)
+        sums = {"tokens": [int(counts.sum())], "words": [len(np.unique(context))]}
+        yield pa.RecordBatch.from_pydict({"shard": [shard]} | sums)
 
     fields = "shard long, contexts binary, runs binary, successors binary, counts binary"
-    placed = texts.mapInArrow(count, fields).repartition(n_shards, "shard").sortWithinPartitions("shard")
+    placed = texts.mapInArrow(count, fields).repartitionById(n_shards, F.col("shard").cast("int"))
     return placed.mapInArrow(write, "shard long, tokens long, words long").collect()  # one per shard
 
 
