@@ -31,7 +31,9 @@ END = np.uint64(0x1F83D9ABFB41BD6B)
 #: The bits of a word's hash that tell it from other successors of a context.
 LOW = np.uint64(0xFFFFFFFF)
 #: A task counts within about this many bytes of text before the shuffle.
-COUNTED_BYTES = 12_000_000
+COUNTED_BYTES = 6_000_000
+#: Words are looked up for about this many bytes of text at once.
+READ_BYTES = 2_000_000
 #: Taken from each count of a successor and given to unseen ones.
 DISCOUNT = 0.5
 #: Stands for a pair of words, or a successor's number, that the model lacks.
@@ -241,7 +243,7 @@ def _train_level(texts: DataFrame, folder: str, words: int, n_shards: int) -> li
 
         parts, size = [], 0
         for batch in batches:
-            for _, data, offsets in chunks(batch.column(0)):
+            for _, data, offsets in chunks(batch.column(0), READ_BYTES):
                 parts.append(pairs(data, offsets))
                 size += len(data)
                 if size > COUNTED_BYTES:
@@ -298,7 +300,7 @@ def score(df: DataFrame, folder: str, model: tuple[int, int, int], text: str = "
 
         def compute(batch: pa.RecordBatch):
             columns = []
-            for _, data, offsets in chunks(batch.column(at)):
+            for _, data, offsets in chunks(batch.column(at), READ_BYTES):
                 found, before, first = tokens(data, offsets)
                 left, share, counts, pair, rank = single.look_up(before, found & LOW)
                 left_2, share_2 = double.look_up(two_words(pair, first), rank)
