@@ -18,6 +18,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -116,6 +117,12 @@ def _arrays(sequence: EliasFano) -> list[np.ndarray]:
     return [np.array([sequence.n, sequence.low_bits]), sequence.low, sequence.high, sequence.zeros]
 
 
+def _mapped(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers in a column's only row, left where they are; taking the row as a scalar would copy them."""
+    size = pc.binary_length(column)[0].as_py()
+    return np.frombuffer(column.buffers()[2], kind, size // np.dtype(kind).itemsize) if size else np.empty(0, kind)
+
+
 class Shard:
     """The contexts of one length in one range, with their successors."""
 
@@ -142,7 +149,7 @@ class Shard:
     def read(cls, files, path: str) -> Shard:
         source = pa.memory_map(path) if files.type_name == "local" else files.open_input_file(path)
         row = pa.ipc.open_file(source).get_batch(0)
-        return cls([np.frombuffer(column[0].as_buffer(), kind) for column, kind in zip(row.columns, cls.KINDS)])
+        return cls([_mapped(column, kind) for column, kind in zip(row.columns, cls.KINDS)])
 
     def find(self, number: np.ndarray, successor: np.ndarray) -> np.ndarray:
         """The place of each successor of the context with this number, or -1."""
