@@ -117,6 +117,23 @@ def test_near_duplicates_match_all_pairs(docs, texts, size, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_a_common_passage_does_not_join_unrelated_documents(spark):
+    """Made-up texts: pairs of near copies, each sharing a third of its words with the next pair."""
+    pick = random.Random(5)
+    parts = [[f"w{pick.randrange(10**9)}" for _ in range(60)] for _ in range(41)]
+    rows = []
+    for i in range(40):
+        words = parts[i] + [f"w{pick.randrange(10**9)}" for _ in range(60)] + parts[i + 1]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-3]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    limit = jaccard_join.Limit(80)
+    candidates = jaccard_join.keep(jaccard_join._candidates(docs, 5, limit), "candidates")
+    families = jaccard_join._families(jaccard_join._signed(candidates, limit))
+    assert max(r["count"] for r in families.groupBy("root").count().collect()) <= 4
+    groups = by_id(jaccard_join.near_duplicates(docs), "component_id")
+    assert groups == {i: (i - i % 2,) for i in range(80)}
+
+
 def test_repeated_strings_match_a_plain_count(docs, texts):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[k : k + 400] for t in raw for k in range(len(t) - 399))
