@@ -269,7 +269,17 @@ def test_few_secrets_are_learned_and_found(spark):
     rows = [([float(k), 0.0, 0.0, 0.0, 0.0, 0.0, 0.0], 0) for k in range(2000)]
     rows += [([20.0, 0.5, 0.0, 0.5, 9.0, 1.0, 1.0], 1)] * 3
     proposals = spark.createDataFrame(rows, "features array<double>, label int")
-    assert pii.train(proposals, rows=20) is not None
+    assert pii.train(proposals) is not None
+
+
+def test_all_proposals_are_learned_from(spark, monkeypatch):
+    """The proposals are made up for the test."""
+    learned = []
+    fit = pii.GBTClassifier.fit
+    monkeypatch.setattr(pii.GBTClassifier, "fit", lambda self, rows: learned.append(rows.count()) or fit(self, rows))
+    rows = spark.range(90_000).selectExpr("array(double(id), 0D, 0D, 0D, 0D, 0D, double(id % 3 = 0)) AS features", "int(id % 3 = 0) AS label")
+    assert pii.train(rows) is not None
+    assert 44_000 < learned[0] < 46_000  # one half; the other sets the threshold
 
 
 def test_redaction_removes_all_of_overlapping_spans(spark):
