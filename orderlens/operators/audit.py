@@ -24,7 +24,8 @@ def line_outcomes(t: Tables) -> DataFrame:
     categories = t.categories.select("category_id", F.lit(True).alias("_category"))
     products = t.products.select("product_id", "category_id", F.lit(True).alias("_product"))
     products = products.join(categories, "category_id", "left").drop("category_id")
-    lines = t.order_details.select(*LINE_COLUMNS).join(products, "product_id", "left").join(orders, "order_id", "left")
+    lines = t.order_details.select(*LINE_COLUMNS).join(products, "product_id", "left")
+    lines = model.join_orders(lines, orders, "left", model.tasks_by_order(t))
     outcome = (
         F.when(F.col("_dated").isNull(), "unknown_order")
         .when(F.col("_product").isNull(), "unknown_product")

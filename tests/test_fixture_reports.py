@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from orderlens.operators import filters, inventory, logistics, model, sales, segmentation
+from orderlens.operators import audit, basket, filters, inventory, logistics, model, sales, segmentation
+from orderlens.plans import reports
 
 from .fixture import fixture_tables
 
@@ -97,3 +98,11 @@ def test_empty_category_list_selects_nothing(wide):
     assert [r["order_id"] for r in one_day.collect()] == [2]
     swapped = filters.filter_sales(clean, start="2024-03-31", end="2024-03-01")
     assert sorted({r["order_id"] for r in swapped.collect()}) == [3, 5]
+
+
+def test_joins_by_order_take_more_tasks_for_more_lines(t, monkeypatch):
+    """Adaptive execution would merge the few lines made up here into one task."""
+    monkeypatch.setattr(model, "LINES_PER_TASK", 1)
+    tasks = t.order_details.count() + 1
+    assert basket.basket_items(reports.lines_by_order(t)).rdd.getNumPartitions() == tasks
+    assert audit.line_outcomes(t).rdd.getNumPartitions() == tasks
