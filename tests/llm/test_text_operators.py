@@ -222,11 +222,27 @@ def test_copies_do_not_fill_the_language_sample(spark):
     heading = "same heading " * 3
     rows = [("copied words only", "en")] * 50 + [(heading + f"{a}{b}{a}{b} " * 20, "de") for a in "xyzq" for b in "klmn"]
     rows += [("another text", "en")]
-    automata = language_id.learn(spark.createDataFrame(rows, "text string, lang string"), documents=2, chars=30)
+    automata = language_id.learn(spark.createDataFrame(rows, "text string, lang string"))
     assert language_id.phrases(automata["en"], " another ") == language_id.phrases(automata["en"], " copied ") == 1
     assert any(language_id.phrases(automata["de"], f"{a}{b}{a}{b}") == 1 for a in "xyzq" for b in "klmn")
 
 
+def test_languages_are_learned_from_all_texts(spark):
+    """The texts are made up for the test: each of 300 long ones holds a word of its own, at a place of its own."""
+    pick = random.Random(5)
+    own = ["".join(pick.choices("bcdfghjk", k=9)) for _ in range(300)]
+    rows = [("la " * (2 * i % 120) + word + " la" * (120 - 2 * i % 120), "xx") for i, word in enumerate(own)]
+    labelled = spark.createDataFrame(rows, "text string, lang string").repartition(7)
+    counted = {bytes(r["word"]).decode(): r["n"] for r in language_id.count_words(labelled).collect()}
+    assert counted == {"la": 120 * 300, **dict.fromkeys(own, 1)}
+    learned = language_id.learn(labelled)["xx"]
+    assert all(language_id.phrases(learned, f" {word} ") == 1 for word in own)
+    # Among many more words, those found once do not belong to the language.
+    more = labelled.union(spark.createDataFrame([("la " * 100_000, "xx")], labelled.schema))
+    learned = language_id.learn(more)["xx"]
+    assert all(language_id.phrases(learned, f" {word} ") > 1 for word in own)
+
+
 def test_licence_expressions_and_notices(spark):
     assert licenses.evaluate("(MIT OR GPL-3.0) AND Apache-2.0") == ({"mit", "gpl-3.0", "apache-2.0"}, 0.2)
     assert licenses.evaluate("GPL-2.0 WITH Classpath-exception-2.0") == ({"gpl-2.0"}, 0.5)
