@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,16 @@ def test_byte_bpe_round_trip_and_reference_ids(docs, texts):
         assert found[i] == (plain.encode_ordinary(text or ""), (text or "").encode())
 
 
+def test_byte_bpe_encodes_a_large_batch_in_pieces(spark, monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    empty = spark.createDataFrame([], "text string")
+    monkeypatch.setattr(type(empty), "mapInArrow", lambda self, run, schema: run)
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 1000] * 400})
+    sizes = [piece.num_rows for piece in byte_bpe.encode(empty, ranks)(iter([batch]))]
+    assert sum(sizes) == 400
+    assert max(sizes) * 11_000 <= byte_bpe.ENCODED_BYTES
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
