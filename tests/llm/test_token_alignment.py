@@ -84,6 +84,16 @@ def test_groups_links_and_counts(spark, files):
         assert row["count_sum"] == sum(counts[p] for p in links[i])
 
 
+def test_texts_aligned_in_pieces_share_their_counts(spark, files, monkeypatch):
+    texts = [f"text number {i} of a few" for i in range(20)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    whole = token_alignment.align_tokens(df, *files).drop("chunk").collect()
+    monkeypatch.setattr(token_alignment, "PIECE_BYTES", 60)
+    pieces = token_alignment.align_tokens(df, *files)
+    assert pieces.drop("chunk").collect() == whole
+    assert pieces.select("chunk").distinct().count() == 1
+
+
 def test_no_rows(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.count_links(token_alignment.align_tokens(empty, *files)).count() == 0
